@@ -57,19 +57,16 @@ def usable_rows(raw: DataFrame) -> DataFrame:
 
 
 def keep_earliest(rows: DataFrame) -> DataFrame:
-    """One row per event_id by the Silver rule; input and output have Silver columns."""
-    winner = F.min(
-        F.struct(
-            "event_time",
-            "ingested_at",
-            "source_file",
-            "user_id",
-            "event_type",
-            "feature_name",
-            "platform",
-            "plan_tier",
-        )
-    ).alias("w")
+    """One row per event_id by the Silver rule; input and output have Silver columns.
+
+    Rows still tied after (event_time, ingested_at, source_file) are copies
+    that differ only in content; the tie goes to filled values before NULLs,
+    column by column, so a copy with a blanked field never wins.
+    """
+    tie_break = []
+    for c in ["user_id", "event_type", "feature_name", "platform", "plan_tier"]:
+        tie_break += [F.col(c).isNull().alias(f"{c}_missing"), F.col(c)]
+    winner = F.min(F.struct("event_time", "ingested_at", "source_file", *tie_break)).alias("w")
     return rows.groupBy("event_id").agg(winner).select("event_id", *[f"w.{c}" for c in SILVER_COLUMNS[1:]])
 
 
