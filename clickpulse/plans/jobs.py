@@ -348,6 +348,9 @@ def ingest_bronze_to_silver(spark: SparkSession, src: str) -> DataFrame:
     """Write Silver (partitioned by event date) and the quarantine table; return Silver."""
     raw = read_clickstream(spark, src)
     silver = cleaning.clean_events(raw).withColumn("event_date", event_date("event_time"))
+    # Range-partition by (date, id) so each task writes a few contiguous dates
+    # (files ~ dates + tasks) while a very busy date can still span tasks.
+    silver = silver.repartitionByRange("event_date", "event_id")
     overwrite_parquet(silver, silver_path(spark, src), ["event_date"])
     overwrite_parquet(cleaning.quarantined_rows(raw), quarantine_path(spark, src))
     register(spark, "quarantined_events", quarantine_path(spark, src))
