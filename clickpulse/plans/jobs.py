@@ -406,3 +406,28 @@ def ordered_event_log(spark: SparkSession, src: str) -> DataFrame:
     path = lake_path(spark, src, "exports", "ordered_event_log")
     overwrite_parquet(numbered.select("seq", "event_id", "user_id", "event_time", "event_type"), path)
     return register(spark, "ordered_event_log", path).orderBy("seq")
+
+
+# ---- learned and written outputs ---------------------------------------------------------
+
+
+def churn_risk_scores(spark: SparkSession, src: str) -> DataFrame:
+    from clickpulse.operators.scoring import churn_risk_scores as score
+
+    return score(clean(spark, src), user_profiles_ref(spark, src))
+
+
+def root_cause_brief(spark: SparkSession, src: str) -> DataFrame:
+    """Build the evidence prompt, write the brief (offline summary by default) and store it."""
+    from clickpulse.operators.brief import build_prompt, write_briefs
+
+    releases = read_releases(spark, src)
+    evidence = decision_brief_evidence(spark, src)
+    title = releases.where(
+        F.col("released_at") == F.lit(TWO_FA_ROLLOUT_AT).cast("timestamp_ntz")
+    ).select(F.min("title")).scalar()
+    release_at = diagnostics.release_time(releases, TWO_FA_ROLLOUT_AT)
+    briefs = write_briefs(build_prompt(evidence, title, release_at))
+    path = lake_path(spark, src, "briefs", "root_cause_brief")
+    overwrite_parquet(briefs, path)
+    return register(spark, "root_cause_brief", path)
