@@ -38,6 +38,11 @@ def reference_sql(name: str) -> str:
         body = _read("usage_mix").replace("{dim}", dim).replace("{where}", where)
     else:
         body = _read(name)
+    return with_clean_events(body)
+
+
+def with_clean_events(body: str) -> str:
+    """Prefix a query over clean_events (and weekly_rates) with their definitions."""
     ctes = [f"clean_events AS (\n{_read('clean_events')}\n)"]
     if "weekly_rates" in body:
         ctes.append(f"weekly_rates AS (\n{_read('weekly_rates_cte')}\n)")
