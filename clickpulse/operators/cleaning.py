@@ -56,6 +56,13 @@ def usable_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+def _tie_break() -> list:
+    cols = []
+    for c in ["user_id", "event_type", "feature_name", "platform", "plan_tier"]:
+        cols += [F.col(c).isNull().alias(f"{c}_missing"), F.col(c)]
+    return cols
+
+
 def keep_earliest(rows: DataFrame) -> DataFrame:
     """One row per event_id by the Silver rule; input and output have Silver columns.
 
@@ -63,16 +70,34 @@ def keep_earliest(rows: DataFrame) -> DataFrame:
     that differ only in content; the tie goes to filled values before NULLs,
     column by column, so a copy with a blanked field never wins.
     """
-    tie_break = []
-    for c in ["user_id", "event_type", "feature_name", "platform", "plan_tier"]:
-        tie_break += [F.col(c).isNull().alias(f"{c}_missing"), F.col(c)]
-    winner = F.min(F.struct("event_time", "ingested_at", "source_file", *tie_break)).alias("w")
+    winner = F.min(F.struct("event_time", "ingested_at", "source_file", *_tie_break())).alias("w")
     return rows.groupBy("event_id").agg(winner).select("event_id", *[f"w.{c}" for c in SILVER_COLUMNS[1:]])
 
 
 def clean_events(raw: DataFrame) -> DataFrame:
-    """Silver events: usable rows, one per event_id."""
-    return keep_earliest(usable_rows(raw))
+    """Silver events: usable rows, one per event_id.
+
+    Parsing and normalisation run once per raw row, in the projection that
+    feeds the aggregation: unusable rows sort after usable ones inside the
+    per-event_id minimum, and events whose best row is unusable are dropped
+    after it. Filtering first would make the optimizer evaluate the parsing
+    twice (in the filter and in the projection).
+    """
+    c = classify(raw).select(
+        "event_id",
+        "user_id",
+        F.col("_event_time").alias("event_time"),
+        F.col("_event_type").alias("event_type"),
+        F.col("_feature_name").alias("feature_name"),
+        F.col("_platform").alias("platform"),
+        F.col("_plan_tier").alias("plan_tier"),
+        "ingested_at",
+        "source_file",
+        F.col("reason").isNotNull().alias("unusable"),
+    )
+    winner = F.min(F.struct("unusable", "event_time", "ingested_at", "source_file", *_tie_break())).alias("w")
+    best = c.groupBy("event_id").agg(winner).where(~F.col("w.unusable"))
+    return best.select("event_id", *[f"w.{c}" for c in SILVER_COLUMNS[1:]])
 
 
 def quarantined_rows(raw: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ job derives clean events from the raw clickstream so it is self-contained.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.functions import event_date
 from clickpulse.operators import (
     activity,
     behavior,
@@ -44,7 +43,10 @@ SESSION_GAP_MINUTES = 90
 
 
 def clean(spark: SparkSession, src: str) -> DataFrame:
-    return cleaning.clean_events(read_clickstream(spark, src))
+    """Clean events of the clickstream in src, read from stored Silver (built once per input)."""
+    from clickpulse.plans.silver import current_silver
+
+    return current_silver(spark, src)
 
 
 # ---- log shape and quality -------------------------------------------------
@@ -336,25 +338,19 @@ def release_failure_shift(spark: SparkSession, src: str) -> DataFrame:
 # ---- stored tables ---------------------------------------------------------------------
 
 
-def silver_path(spark: SparkSession, src: str) -> str:
-    return lake_path(spark, src, "silver", "clickstream")
-
-
 def quarantine_path(spark: SparkSession, src: str) -> str:
     return lake_path(spark, src, "quarantine", "clickstream")
 
 
 def ingest_bronze_to_silver(spark: SparkSession, src: str) -> DataFrame:
     """Write Silver (partitioned by event date) and the quarantine table; return Silver."""
+    from clickpulse.plans.silver import build_silver
+
     raw = read_clickstream(spark, src)
-    silver = cleaning.clean_events(raw).withColumn("event_date", event_date("event_time"))
-    # Range-partition by (date, id) so each task writes a few contiguous dates
-    # (files ~ dates + tasks) while a very busy date can still span tasks.
-    silver = silver.repartitionByRange("event_date", "event_id")
-    overwrite_parquet(silver, silver_path(spark, src), ["event_date"])
+    path = build_silver(spark, src, raw)
     overwrite_parquet(cleaning.quarantined_rows(raw), quarantine_path(spark, src))
     register(spark, "quarantined_events", quarantine_path(spark, src))
-    return register(spark, "silver_events", silver_path(spark, src)).select(*SILVER_COLUMNS)
+    return register(spark, "silver_events", path).select(*SILVER_COLUMNS)
 
 
 def quarantined_events(spark: SparkSession, src: str) -> DataFrame:

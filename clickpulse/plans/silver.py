@@ -1,0 +1,54 @@
+"""Stored Silver as the shared input of metric jobs.
+
+Metric jobs read clean events from the stored Silver table when it was
+built from exactly the raw files present now; otherwise they rebuild it
+first. The check is a fingerprint of the raw input (an order-free sum of
+hashes of every file's path, size and modification time, computed from
+Spark's file metadata columns), stored in a manifest beside Silver. Reading
+Silver skips parsing and the event_id shuffle, and its event_date
+partitions let date filters prune files.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickpulse.operators.cleaning import clean_events
+from clickpulse.plans.merge import table_exists, write_silver
+from clickpulse.sources import SILVER_COLUMNS, lake_path, read_clickstream, table_path
+
+
+def input_fingerprint(spark: SparkSession, path: str) -> int:
+    """Order-free fingerprint of the files under a Parquet path."""
+    meta = spark.read.parquet(path).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+    ).distinct()
+    row = meta.agg(F.sum(F.xxhash64("file_path", "file_size", "file_modification_time")).alias("h")).first()
+    return int(row["h"] or 0)
+
+
+def silver_location(spark: SparkSession, src: str) -> tuple[str, str]:
+    base = lake_path(spark, src, "silver")
+    return f"{base}/clickstream", f"{base}/clickstream_manifest"
+
+
+def build_silver(spark: SparkSession, src: str, raw: DataFrame | None = None) -> str:
+    """Write Silver from the raw clickstream and record the input fingerprint."""
+    path, manifest = silver_location(spark, src)
+    fingerprint = input_fingerprint(spark, table_path(src, "clickstream"))
+    write_silver(clean_events(raw if raw is not None else read_clickstream(spark, src)), path)
+    spark.createDataFrame([(fingerprint,)], "fingerprint long").write.mode("overwrite").parquet(manifest)
+    return path
+
+
+def current_silver(spark: SparkSession, src: str) -> DataFrame:
+    """Clean events of the raw clickstream in src, from stored Silver (rebuilt if stale)."""
+    path, manifest = silver_location(spark, src)
+    fresh = False
+    if table_exists(spark, manifest) and table_exists(spark, path):
+        stored = spark.read.parquet(manifest).first()
+        fresh = stored is not None and stored["fingerprint"] == input_fingerprint(
+            spark, table_path(src, "clickstream")
+        )
+    if not fresh:
+        build_silver(spark, src)
+    return spark.read.parquet(path).select(*SILVER_COLUMNS)
