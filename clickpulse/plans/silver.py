@@ -11,12 +11,29 @@ partitions let date filters prune files.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickpulse.operators.cleaning import clean_events
 from clickpulse.plans.merge import table_exists, write_silver
 from clickpulse.sources import SILVER_COLUMNS, lake_path, read_clickstream, table_path
 
 
+SILVER_SCHEMA = T.StructType(
+    [
+        T.StructField("event_id", T.LongType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("event_time", T.TimestampNTZType()),
+        T.StructField("event_type", T.StringType()),
+        T.StructField("feature_name", T.StringType()),
+        T.StructField("platform", T.StringType()),
+        T.StructField("plan_tier", T.StringType()),
+        T.StructField("ingested_at", T.TimestampNTZType()),
+        T.StructField("source_file", T.StringType()),
+        T.StructField("event_date", T.DateType()),
+    ]
+)
+
+
 def input_fingerprint(spark: SparkSession, path: str) -> int:
     """Order-free fingerprint of the files under a Parquet path."""
     meta = spark.read.parquet(path).select(
@@ -44,11 +61,12 @@ def current_silver(spark: SparkSession, src: str) -> DataFrame:
     """Clean events of the raw clickstream in src, from stored Silver (rebuilt if stale)."""
     path, manifest = silver_location(spark, src)
     fresh = False
-    if table_exists(spark, manifest) and table_exists(spark, path):
+    # The manifest is written only after Silver, so its presence implies Silver.
+    if table_exists(spark, manifest):
         stored = spark.read.parquet(manifest).first()
         fresh = stored is not None and stored["fingerprint"] == input_fingerprint(
             spark, table_path(src, "clickstream")
         )
     if not fresh:
         build_silver(spark, src)
-    return spark.read.parquet(path).select(*SILVER_COLUMNS)
+    return spark.read.schema(SILVER_SCHEMA).parquet(path).select(*SILVER_COLUMNS)
