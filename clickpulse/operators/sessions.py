@@ -135,16 +135,17 @@ def session_length_quantiles(
         minutes_between("session_start", "session_end").alias("minutes"),
     )
     qs = F.array(*[F.lit(float(q)) for q in quantiles])
-
-    def summarize(df: DataFrame, keys: list) -> DataFrame:
-        return df.groupBy(*keys).agg(
-            F.percentile_approx("minutes", qs, accuracy).alias("values"),
-            F.count(F.lit(1)).alias("sessions"),
-        )
-
-    per = summarize(s, ["platform"])
-    overall = summarize(s, []).select(F.lit(all_label).alias("platform"), "values", "sessions")
-    both = per.unionByName(overall)
+    # rollup gives each platform (NULL included) and the overall group from one pass.
+    both = s.rollup("platform").agg(
+        F.percentile_approx("minutes", qs, accuracy).alias("values"),
+        F.count(F.lit(1)).alias("sessions"),
+        F.grouping("platform").alias("is_total"),
+    )
+    both = both.select(
+        F.when(F.col("is_total") == 1, F.lit(all_label)).otherwise(F.col("platform")).alias("platform"),
+        "values",
+        "sessions",
+    )
     exploded = both.select("platform", F.posexplode("values").alias("i", "minutes"), "sessions")
     return exploded.select(
         "platform", F.element_at(qs, F.col("i") + 1).alias("q"), "minutes", "sessions"

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clickpulse.functions import event_date, ratio_pct, round_half_up, week_start
 from clickpulse.operators import activity, retention
 from clickpulse.operators.reliability import FAILED, PASSED
+from clickpulse.operators.sessions import session_table, sessionize
 from clickpulse.plans.merge import SilverChange, table_exists
 from clickpulse.streaming.engine import replace_small_table
 
@@ -166,18 +167,17 @@ class Sessions:
 
     def __init__(self, path: str, gap_minutes: int = 90):
         self.path = path
+        self.gap_minutes = int(gap_minutes)
         self.gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path).select("user_id", "session_start", "session_end", "event_count")
 
     def __call__(self, spark: SparkSession, batch_id: int, change: SilverChange, silver: DataFrame) -> None:
-        points = change.inserted.select(
-            "user_id",
-            F.col("event_time").alias("session_start"),
-            F.col("event_time").alias("session_end"),
-            F.lit(1).cast("long").alias("event_count"),
-        )
+        # The batch's own events first collapse into sessions with the
+        # skew-safe (user, hour) sessionizer, so a heavy user's batch is not
+        # sorted in one task; only those sessions meet the stored ones.
+        points = session_table(sessionize(change.inserted, self.gap_minutes))
         if table_exists(spark, self.path):
             stored = spark.read.parquet(self.path)
             span = points.groupBy("user_id").agg(
