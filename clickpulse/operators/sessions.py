@@ -112,6 +112,20 @@ def login_funnel(sessions: DataFrame) -> DataFrame:
     )
 
 
+def login_funnel_by_platform(sessions: DataFrame) -> DataFrame:
+    """login_funnel split by the platform of each session's first event (NULL is its own group)."""
+    outcome = F.coalesce(F.col("first_login.outcome"), F.lit("none"))
+    has_action = F.when(
+        F.col("first_login").isNull(), F.col("last_action").isNotNull()
+    ).otherwise(F.coalesce(F.col("last_action") >= F.col("first_login.event_time"), F.lit(False)))
+    out = sessions.groupBy(F.col("first_event.platform").alias("platform"), outcome.alias("outcome")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_if(has_action).alias("sessions_with_action")
+    )
+    return out.withColumn(
+        "action_rate_pct", round_half_up(pct_of("sessions_with_action", "sessions"), 2)
+    )
+
+
 def daily_session_stats(sessions: DataFrame) -> DataFrame:
     """Per session_start date: sessions, distinct users, mean events and mean minutes."""
     return sessions.groupBy(F.to_date("session_start").alias("session_date")).agg(

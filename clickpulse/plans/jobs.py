@@ -207,6 +207,10 @@ def login_funnel(spark: SparkSession, src: str) -> DataFrame:
     return sessions.login_funnel(_sessions(spark, src))
 
 
+def login_funnel_by_platform(spark: SparkSession, src: str) -> DataFrame:
+    return sessions.login_funnel_by_platform(_sessions(spark, src))
+
+
 def daily_session_stats(spark: SparkSession, src: str) -> DataFrame:
     return sessions.daily_session_stats(_sessions(spark, src))
 
