@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 def number_in_order(df: DataFrame, keys: list[str], partitions: int | None = None) -> DataFrame:
     """df plus seq: the 1-based position in ascending keys order (keys must be a total order)."""
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    # Without an explicit count, adaptive execution sizes the range partitions from the data.
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
     ordered = (
-        df.repartitionByRange(n, *keys)
+        ranged
         .sortWithinPartitions(*keys)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
