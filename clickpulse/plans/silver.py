@@ -9,6 +9,8 @@ Silver skips parsing and the event_id shuffle, and its event_date
 partitions let date filters prune files.
 """
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,5 +70,9 @@ def current_silver(spark: SparkSession, src: str) -> DataFrame:
             spark, table_path(src, "clickstream")
         )
     if not fresh:
-        build_silver(spark, src)
+        try:
+            build_silver(spark, src)
+        except (AnalysisException, Py4JJavaError):
+            # The lake cannot be written here: derive clean events directly (same rows, no reuse).
+            return clean_events(read_clickstream(spark, src))
     return spark.read.schema(SILVER_SCHEMA).parquet(path).select(*SILVER_COLUMNS)
