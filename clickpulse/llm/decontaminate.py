@@ -24,6 +24,12 @@ from clickpulse.llm.shingles import GRAM_WORDS, gram_hashes, hash_factors, word_
 HASHES = 40
 # Items that are compared in one pass over the documents; about 20 MB in each task.
 ITEMS_PER_PASS = 20_000
+_SLOTS = np.uint64((1 << 20) - 1)
+
+
+def _slot(values: np.ndarray) -> np.ndarray:
+    """Middle bits, which spread evenly even for the least of many hashes."""
+    return (values >> np.uint64(24)) & _SLOTS
 
 
 class ItemIndex:
@@ -40,11 +46,13 @@ class ItemIndex:
                 places.setdefault((min(GRAM_WORDS, len(words)), level), []).append(len(self.ids))
                 self.ids.append(item)
                 self.grams.append(grams)
-        self.partitions: dict[int, list[tuple[int, np.ndarray, np.ndarray]]] = {}
+        self.partitions: dict[int, list[tuple[int, np.ndarray, np.ndarray, np.ndarray]]] = {}
         for (length, level), own in sorted(places.items()):
             least = np.concatenate([(self.factors[:, None] * self.grams[i]).min(axis=1) for i in own])
             order = np.argsort(least)
-            self.partitions.setdefault(length, []).append((level, least[order], np.repeat(own, HASHES)[order]))
+            taken = np.zeros(int(_SLOTS) + 1, bool)
+            taken[_slot(least)] = True
+            self.partitions.setdefault(length, []).append((level, taken, least[order], np.repeat(own, HASHES)[order]))
 
     def _minima(self, grams: np.ndarray, width: int) -> np.ndarray:
         """The least value of each hash function over every run of width grams."""
@@ -64,14 +72,14 @@ class ItemIndex:
             grams = gram_hashes(words, length)
             least, width = None, 0
             candidates: set[int] = set()
-            for level, values, owners in partitions:
+            for level, taken, values, owners in partitions:
                 if least is None:
                     least, width = self._minima(grams, 1 << level), 1 << level
                 while width < 1 << level:
                     least = np.minimum(least[:, ::2], np.pad(least[:, 1::2], ((0, 0), (0, least.shape[1] % 2)), constant_values=np.iinfo(np.uint64).max))
                     width *= 2
                 windows = np.minimum(least[:, 1:], least[:, :-1]) if least.shape[1] > 1 else least
-                seen = np.unique(windows)
+                seen = np.unique(windows[taken[_slot(windows)]])
                 start, stop = np.searchsorted(values, seen, "left"), np.searchsorted(values, seen, "right")
                 for i in np.flatnonzero(stop > start):
                     candidates.update(owners[start[i] : stop[i]].tolist())
