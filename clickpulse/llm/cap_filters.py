@@ -2,7 +2,7 @@
 
 Filter directions are sums of one code vector from each of a few random
 codebooks, after a random rotation. A vector belongs to every filter whose
-direction it is close enough to; the product structure lets these be listed
+direction is nearly as close to it as the closest one, so each has some; the product structure lets these be listed
 without scoring all of them. Vectors that share a filter are compared
 exactly, in double precision.
 
@@ -23,52 +23,48 @@ from clickpulse.llm.linking import components, link, tiles
 from clickpulse.sources import ensure_checkpoint_dir
 
 BOOKS, CODES = 3, 80
-# Filters that a vector belongs to on average; more find more of the pairs just above the threshold.
-FILTERS_PER_VECTOR = 40
+# How much further than its closest filter the others of a vector may be, as a sum of the parts' cosines.
+# A wider margin finds more of the pairs just above the threshold.
+MARGIN = 0.15
 TILE_ROWS = 2048
 
 
 class ProductCaps:
     """The filters for vectors of one length."""
 
-    def __init__(self, size: int, per_vector: float, seed: int = 7):
+    def __init__(self, size: int, margin: float, seed: int = 7):
         rng = np.random.default_rng([seed, size])
         self.rotation = np.linalg.qr(rng.standard_normal((size, size)))[0]
         self.parts = np.array_split(np.arange(size), min(BOOKS, size))
+        self.margin = margin
         self.books = []
         for part in self.parts:
-            codes = rng.standard_normal((CODES, len(part)))
+            # A few codes cover all directions of a short part.
+            codes = rng.standard_normal((min(CODES, 2 ** (2 * len(part) - 1)), len(part)))
             self.books.append(codes / np.linalg.norm(codes, axis=1, keepdims=True))
-        probe = rng.standard_normal((24, size))
-        scores = self._scores(probe / np.linalg.norm(probe, axis=1, keepdims=True))
-        every = scores[0]
-        for more in scores[1:]:
-            every = (every[:, :, None] + more[:, None, :]).reshape(len(probe), -1)
-        share = min(1.0, per_vector / every.shape[1])
-        self.least = np.quantile(every, 1 - share)
-
-    def _scores(self, unit: np.ndarray) -> list[np.ndarray]:
+
+    def _scores(self, unit: np.ndarray) -> Iterator[np.ndarray]:
+        """The cosine of each part of a vector with each code."""
         turned = unit @ self.rotation
-        return [turned[:, part] @ book.T for part, book in zip(self.parts, self.books)]
+        for part, book in zip(self.parts, self.books):
+            own = turned[:, part]
+            yield own @ book.T / np.maximum(np.linalg.norm(own, axis=1, keepdims=True), 1e-300)
 
     def decode(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(row, filter) for every filter direction that a unit vector is close to."""
-        scores = self._scores(unit)
-        best = [s.max(axis=1) for s in scores]
+        """(row, filter) for every filter that is about as close to a unit vector as its closest one."""
         row = np.arange(len(unit))
-        code, total = np.zeros(len(unit), np.int64), np.zeros(len(unit))
-        for k, own in enumerate(scores):
-            # Only prefixes that the best codes of the remaining books can still lift over the bar.
-            reach = self.least - sum(best[k + 1 :], np.zeros(len(unit)))
-            sums = total[:, None] + own[row]
-            at, pick = np.nonzero(sums >= reach[row][:, None])
-            row, code, total = row[at], code[at] * CODES + pick, sums[at, pick]
+        code, short = np.zeros(len(unit), np.int64), np.zeros(len(unit))
+        for own in self._scores(unit):
+            # How far a choice of codes falls short of the best one; no later code makes up for it.
+            gap = short[:, None] + (own.max(axis=1, keepdims=True) - own)[row]
+            at, pick = np.nonzero(gap <= self.margin)
+            row, code, short = row[at], code[at] * CODES + pick, gap[at, pick]
         return row, code
 
 
 @lru_cache(maxsize=8)
-def _caps(size: int, per_vector: float) -> ProductCaps:
-    return ProductCaps(size, per_vector)
+def _caps(size: int, margin: float) -> ProductCaps:
+    return ProductCaps(size, margin)
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -84,7 +80,7 @@ def near_duplicate_vectors(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     threshold: float = 0.9,
-    filters_per_vector: float = FILTERS_PER_VECTOR,
+    margin: float = MARGIN,
 ) -> DataFrame:
     """One row per vector: id, n_links (other vectors with at least this cosine), component_id, kept.
 
@@ -92,7 +88,7 @@ def near_duplicate_vectors(
     that has it. Rows with a null id are left out.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
-    vectors = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    vectors = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
     vectors = vectors.where("id is not null").dropDuplicates(["id"])
     bad = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     sound = vectors.where(~bad & F.exists("vector", lambda x: x != 0))
@@ -110,7 +106,7 @@ def near_duplicate_vectors(
                 rows = batch.filter(pa.array(sizes == size))
                 unit, ids = _matrix(rows["vector"]), rows["id"].to_numpy()
                 for i in range(0, len(unit), 256):
-                    row, code = _caps(size, filters_per_vector).decode(unit[i : i + 256])
+                    row, code = _caps(size, margin).decode(unit[i : i + 256])
                     bucket = code + size * CODES**BOOKS
                     yield pa.RecordBatch.from_arrays([pa.array(ids[i + row]), pa.array(bucket)], ["id", "bucket"])
 
