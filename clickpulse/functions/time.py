@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clickpulse.functions.text import strip_pad
 
 # Accepted event-time text: date, a space or 'T', time, optional 1-6 fraction digits.
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 
 def _c(col: Column | str) -> Column:

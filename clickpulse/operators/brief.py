@@ -64,16 +64,24 @@ def build_prompt(evidence: DataFrame, release_title, release_at) -> DataFrame:
 
 def offline_summary() -> F.Column:
     """A brief written from the aggregates alone, for runs without a model endpoint."""
+    before, after = F.col("mean_before_pct"), F.col("mean_after_pct")
+    finding = (
+        F.when(after > before, "The rate is higher since the release, so the first suspect is the new sign-in step: "
+               "check code delivery and expiry, then the clients that fail most.")
+        .when(after < before, "The rate is lower since the release, which speaks against the release as the cause.")
+        .when(after == before, "The rate is the same before and after the release, which gives no sign of an effect.")
+        .otherwise("Without attempts on both sides of the release, its effect can't be told.")
+    )
     return F.format_string(
         "Across %d weeks with 2FA attempts, %d breach the %s%% limit (peak %s%%). Mean weekly failure rate "
-        "is %s%% before the release and %s%% after it. The rise coincides with the release, so the first "
-        "suspect is the new sign-in step: check code delivery and expiry, then the clients that fail most.",
+        "is %s%% before the release and %s%% after it. %s",
         F.col("weeks"),
         F.col("breach_weeks"),
         F.col("limit_pct").cast("string"),
         F.col("peak_rate_pct").cast("string"),
         F.coalesce(F.col("mean_before_pct").cast("string"), F.lit("n/a")),
         F.coalesce(F.col("mean_after_pct").cast("string"), F.lit("n/a")),
+        finding,
     )
 
 

@@ -3,8 +3,8 @@ tables (clickstream, user_profiles, releases, kpi_targets as Parquet) and
 returns the result DataFrame; jobs that store tables write them under the
 lake root (see clickpulse.sources.lake).
 
-In production the metric jobs would read the stored Silver table; here each
-job derives clean events from the raw clickstream so it is self-contained.
+Metric jobs derive clean events from the raw clickstream and write nothing.
+The operators they call also take a stored Silver table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,8 @@ from clickpulse.operators import (
     retention,
     sessions,
 )
-from clickpulse.plans.store import overwrite_parquet, register
+from clickpulse.plans.merge import write_silver
+from clickpulse.plans.store import new_version, register, write_version
 from clickpulse.sources import (
     SILVER_COLUMNS,
     ensure_checkpoint_dir,
@@ -43,10 +44,8 @@ SESSION_GAP_MINUTES = 90
 
 
 def clean(spark: SparkSession, src: str) -> DataFrame:
-    """Clean events of the clickstream in src, read from stored Silver (built once per input)."""
-    from clickpulse.plans.silver import current_silver
-
-    return current_silver(spark, src)
+    """Clean events of the clickstream in src."""
+    return cleaning.clean_events(read_clickstream(spark, src))
 
 
 # ---- log shape and quality -------------------------------------------------
@@ -179,8 +178,7 @@ def user_profiles_ref(spark: SparkSession, src: str) -> DataFrame:
 
 
 def load_user_profiles(spark: SparkSession, src: str) -> DataFrame:
-    path = lake_path(spark, src, "reference", "user_profiles")
-    overwrite_parquet(user_profiles_ref(spark, src), path)
+    path = write_version(user_profiles_ref(spark, src), lake_path(spark, src, "reference", "user_profiles"))
     return register(spark, "user_profiles_ref", path).select(
         "user_id", "cohort_month", "signup_timestamp", "plan_tier"
     )
@@ -348,19 +346,16 @@ def quarantine_path(spark: SparkSession, src: str) -> str:
 
 def ingest_bronze_to_silver(spark: SparkSession, src: str) -> DataFrame:
     """Write Silver (partitioned by event date) and the quarantine table; return Silver."""
-    from clickpulse.plans.silver import build_silver
-
-    raw = read_clickstream(spark, src)
-    path = build_silver(spark, src, raw)
-    overwrite_parquet(cleaning.quarantined_rows(raw), quarantine_path(spark, src))
-    register(spark, "quarantined_events", quarantine_path(spark, src))
+    path = new_version(lake_path(spark, src, "silver", "clickstream"))
+    write_silver(clean(spark, src), path)
+    quarantined_events(spark, src)
     return register(spark, "silver_events", path).select(*SILVER_COLUMNS)
 
 
 def quarantined_events(spark: SparkSession, src: str) -> DataFrame:
     """Write the quarantine table next to Silver and return it."""
-    overwrite_parquet(cleaning.quarantined_rows(read_clickstream(spark, src)), quarantine_path(spark, src))
-    return register(spark, "quarantined_events", quarantine_path(spark, src))
+    path = write_version(cleaning.quarantined_rows(read_clickstream(spark, src)), quarantine_path(spark, src))
+    return register(spark, "quarantined_events", path)
 
 
 GOLD_TABLES = {
@@ -372,11 +367,10 @@ GOLD_TABLES = {
 
 
 def materialize_gold_tables(spark: SparkSession, src: str) -> DataFrame:
-    """Store the four Gold tables (overwrite), register them, and report their row counts."""
+    """Store the four Gold tables, register them, and report their row counts."""
     counts = []
     for name, job in GOLD_TABLES.items():
-        path = lake_path(spark, src, "gold", name)
-        overwrite_parquet(job(spark, src), path)
+        path = write_version(job(spark, src), lake_path(spark, src, "gold", name))
         counts.append(register(spark, name, path).select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")))
     out = counts[0]
     for c in counts[1:]:
@@ -391,7 +385,7 @@ def export_events_csv(spark: SparkSession, src: str) -> DataFrame:
     """Write clean events as a CSV folder with headers and read it back with the declared schema."""
     from clickpulse.sources.csv import read_events_csv, write_events_csv
 
-    path = lake_path(spark, src, "exports", "clean_events_csv")
+    path = new_version(lake_path(spark, src, "exports", "clean_events_csv"))
     write_events_csv(clean(spark, src).select(*EXPORT_COLUMNS), path)
     return read_events_csv(spark, path)
 
@@ -403,8 +397,8 @@ def ordered_event_log(spark: SparkSession, src: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     ev = clean(spark, src).select("event_id", "user_id", "event_time", "event_type")
     numbered = number_in_order(ev, ["event_time", "event_id"])
-    path = lake_path(spark, src, "exports", "ordered_event_log")
-    overwrite_parquet(numbered.select("seq", "event_id", "user_id", "event_time", "event_type"), path)
+    log = numbered.select("seq", "event_id", "user_id", "event_time", "event_type")
+    path = write_version(log, lake_path(spark, src, "exports", "ordered_event_log"))
     return register(spark, "ordered_event_log", path).orderBy("seq")
 
 
@@ -428,6 +422,5 @@ def root_cause_brief(spark: SparkSession, src: str) -> DataFrame:
     ).select(F.min("title")).scalar()
     release_at = diagnostics.release_time(releases, TWO_FA_ROLLOUT_AT)
     briefs = write_briefs(build_prompt(evidence, title, release_at))
-    path = lake_path(spark, src, "briefs", "root_cause_brief")
-    overwrite_parquet(briefs, path)
+    path = write_version(briefs, lake_path(spark, src, "briefs", "root_cause_brief"))
     return register(spark, "root_cause_brief", path)

@@ -11,22 +11,18 @@ nothing.
 
 from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.functions import event_date
 from clickpulse.operators.cleaning import keep_earliest
+from clickpulse.plans.store import path_exists
 from clickpulse.sources import SILVER_COLUMNS, ensure_checkpoint_dir
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a Parquet table is stored at path."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+    """True when a table is stored at path, readable or not."""
+    return path_exists(spark, path)
 
 
 def write_silver(df: DataFrame, path: str) -> None:
@@ -42,21 +38,26 @@ class SilverChange(NamedTuple):
     removed: DataFrame
 
 
-def merge_into_silver(spark: SparkSession, silver_path: str, batch: DataFrame) -> SilverChange:
+def merge_into_silver(
+    spark: SparkSession, silver_path: str, batch: DataFrame, record: str | None = None
+) -> SilverChange:
     """Upsert usable rows (Silver columns, any number per event_id) into Silver.
 
     All three parts of the returned change are checkpointed, so they stay
     valid after Silver is overwritten and callers can update metrics from
-    them incrementally.
+    them incrementally. With a record path the change is stored there before
+    Silver is touched; a batch that is run again after a stop finds it and
+    applies the same change, even if Silver already holds its rows.
     """
     ensure_checkpoint_dir(spark)
+    if record and path_exists(spark, f"{record}/removed/_SUCCESS"):
+        return _apply(spark, silver_path, *_recorded(spark, record))
     incoming = keep_earliest(batch.select(*SILVER_COLUMNS))
     if not table_exists(spark, silver_path):
         inserted = incoming.checkpoint(eager=True)
-        write_silver(inserted, silver_path)
-        dates = inserted.select(event_date("event_time").alias("event_date")).distinct().checkpoint(eager=True)
         removed = inserted.limit(0).checkpoint(eager=True)
-        return SilverChange(dates, inserted, removed)
+        _store_record(inserted, removed, record)
+        return _apply(spark, silver_path, inserted, removed)
 
     silver = spark.read.parquet(silver_path)
     current = silver.join(incoming.select("event_id"), "event_id", "left_semi")
@@ -70,12 +71,33 @@ def merge_into_silver(spark: SparkSession, silver_path: str, batch: DataFrame) -
     inserted = winners.join(held, cond, "left_anti").checkpoint(eager=True)
     removed = current.join(inserted.select("event_id"), "event_id", "left_semi").select(*SILVER_COLUMNS)
     removed = removed.checkpoint(eager=True)
+    _store_record(inserted, removed, record)
+    return _apply(spark, silver_path, inserted, removed)
+
+
+def _store_record(inserted: DataFrame, removed: DataFrame, record: str | None) -> None:
+    """removed is written last: its success mark makes the record complete."""
+    if record:
+        inserted.write.mode("overwrite").parquet(f"{record}/inserted")
+        removed.write.mode("overwrite").parquet(f"{record}/removed")
+
+
+def _recorded(spark: SparkSession, record: str) -> tuple[DataFrame, DataFrame]:
+    return spark.read.parquet(f"{record}/inserted"), spark.read.parquet(f"{record}/removed")
+
+
+def _apply(spark: SparkSession, silver_path: str, inserted: DataFrame, removed: DataFrame) -> SilverChange:
+    """Rewrite the touched dates of Silver; doing so twice gives the same table."""
     dates = (
         inserted.select(event_date("event_time").alias("event_date"))
         .unionByName(removed.select(event_date("event_time").alias("event_date")))
         .distinct()
         .checkpoint(eager=True)
     )
+    if not table_exists(spark, silver_path):
+        write_silver(inserted, silver_path)
+        return SilverChange(dates, inserted, removed)
+    silver = spark.read.parquet(silver_path)
     changed_ids = inserted.select("event_id")
     keep = silver.join(dates, "event_date", "left_semi").join(changed_ids, "event_id", "left_anti")
     fresh = inserted.withColumn("event_date", event_date("event_time"))

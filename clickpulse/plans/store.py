@@ -1,18 +1,42 @@
 """Writing and registering stored tables.
 
-Every write replaces the whole target (or, for merges, the touched
-partitions) through Spark's commit protocol, so a rerun or a retried job
-never appends twice, and reading the written table back cuts lineage.
+Every write goes to a new version folder and never touches an older one, so
+sessions can write and read the same table at once. A version counts only
+when its write is complete; the latest complete one is the table.
 """
 
+import time
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 
-def overwrite_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True if something is stored at path. Errors other than its absence are raised."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def new_version(path: str) -> str:
+    """A folder for the next version of the table at path; names sort by time."""
+    return f"{path}/{time.time_ns():020d}-{uuid4().hex[:8]}"
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest version of the table at path whose write is complete."""
+    if not path_exists(spark, path):
+        return None
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = target.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(target)
+    names = sorted((f.getPath().getName() for f in found), reverse=True)
+    return next((f"{path}/{name}" for name in names if path_exists(spark, f"{path}/{name}/_SUCCESS")), None)
+
+
+def write_version(df: DataFrame, path: str) -> str:
+    """Store df as the table's next version and return its folder."""
+    version = new_version(path)
+    df.write.parquet(version)
+    return version
 
 
 def register(spark: SparkSession, name: str, path: str) -> DataFrame:

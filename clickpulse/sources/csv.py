@@ -1,4 +1,4 @@
-"""CSV export of clean events that reads back without loss.
+"""Raw clickstream as CSV, and an export of clean events that reads back without loss.
 
 Times are written with six fraction digits, NULL as an empty field and empty
 text as a quoted empty string, quotes doubled, so microseconds, NULLs and
@@ -8,6 +8,8 @@ long or non-ASCII feature names survive the round trip.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from clickpulse.sources.tables import CLICKSTREAM_SCHEMA
+
 CSV_OPTIONS = {
     "header": "true",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -16,6 +18,8 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 EVENTS_CSV_SCHEMA = T.StructType(
@@ -35,9 +39,18 @@ def write_events_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+def read_clickstream_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Raw clickstream rows landed as CSV files with a header line and all columns."""
+    return _read_csv(spark, path, CLICKSTREAM_SCHEMA)
+
+
 def read_events_csv(spark: SparkSession, path: str) -> DataFrame:
+    return _read_csv(spark, path, EVENTS_CSV_SCHEMA)
+
+
+def _read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return (
-        spark.read.schema(EVENTS_CSV_SCHEMA)
+        spark.read.schema(schema)
         .options(**CSV_OPTIONS)
         .option("multiLine", "true")
         .option("mode", "FAILFAST")

@@ -57,7 +57,7 @@ def run_silver_stream(
         rows = usable_rows(batch)
         if not rows.limit(1).count():
             return
-        change = merge_into_silver(spark, silver_path, rows)
+        change = merge_into_silver(spark, silver_path, rows, f"{lake_dir}/changes/{batch_id}")
         for refresh in refreshers or []:
             refresh(spark, batch_id, change, read_silver(spark, silver_path))
 
