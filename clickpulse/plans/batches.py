@@ -1,0 +1,93 @@
+"""Tables that are kept up to date batch by batch and survive a stop at any point.
+
+Every batch has a number, and writes under it a version of each table that
+it changes. Versions are never altered. A batch that is run again after a
+stop starts from the version before its own, whatever it had written, and so
+comes to the same result.
+"""
+
+import datetime as dt
+from uuid import uuid4
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from clickpulse.plans.store import newest_complete
+
+
+def _name(batch: int) -> str:
+    return f"{batch:012d}-{uuid4().hex[:8]}"
+
+
+class BatchTable:
+    """A table of calendar size, stored whole by every batch."""
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def newest(self, spark: SparkSession, before: int | None = None) -> str | None:
+        return newest_complete(spark, self.path, lambda name: before is None or int(name.split("-")[0]) < before)
+
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
+        """The newest version, or the newest from before a batch; None if there is none."""
+        name = self.newest(spark, before)
+        return spark.read.parquet(f"{self.path}/{name}") if name else None
+
+    def write(self, df: DataFrame, batch: int) -> None:
+        df.write.parquet(f"{self.path}/{_name(batch)}")
+
+
+class DayTable:
+    """A table of any size, filed by day; a batch stores only the days that it changes.
+
+    An index names the version that holds each day, so that a reader opens
+    the files of the days it asks for and no others.
+    """
+
+    def __init__(self, path: str, schema: T.StructType, time_col: str):
+        self.path, self.schema, self.time_col = path, schema, time_col
+        self.index = BatchTable(f"{path}/index")
+
+    def _versions(self, spark: SparkSession, before: int | None) -> dict[dt.date, str]:
+        index = self.index.read(spark, before)
+        return {r["day"]: r["version"] for r in index.collect()} if index is not None else {}
+
+    def next_batch(self, spark: SparkSession) -> int:
+        newest = self.index.newest(spark)
+        return int(newest.split("-")[0]) + 1 if newest else 0
+
+    def read(self, spark: SparkSession, before: int | None = None, days: set[dt.date] | None = None) -> DataFrame:
+        """The table's columns; all days or these only."""
+        found = self._versions(spark, before)
+        paths = [f"{self.path}/rows/version={v}/day={d}" for d, v in sorted(found.items()) if days is None or d in days]
+        if not paths:
+            return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema])
+        return spark.read.schema(self.schema).option("basePath", f"{self.path}/rows").parquet(*paths).select(*self.schema.names)
+
+    def days(self, rows: DataFrame) -> set[dt.date]:
+        """The days these rows are filed under: no more than the calendar has."""
+        return {r[0] for r in rows.select(F.to_date(self.time_col)).distinct().collect()}
+
+    def write(self, spark: SparkSession, batch: int, rows: DataFrame, days: set[dt.date] | None = None) -> None:
+        """Store rows as all that these days hold; without days, as the whole table."""
+        version = _name(batch)
+        files = f"{self.path}/rows/version={version}"
+        filed = rows.select(*self.schema.names, F.to_date(self.time_col).alias("day"))
+        filed.repartitionByRange("day", self.schema.names[0]).write.partitionBy("day").parquet(files)
+        kept = {} if days is None else {d: v for d, v in self._versions(spark, batch).items() if d not in days}
+        folder = spark._jvm.org.apache.hadoop.fs.Path(files)
+        listed = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
+        names = [f.getPath().getName() for f in listed]
+        new = {dt.date.fromisoformat(n.removeprefix("day=")): version for n in names if n.startswith("day=")}
+        days_now = kept | new
+        index = pa.table({"day": pa.array(days_now.keys(), pa.date32()), "version": pa.array(days_now.values(), pa.string())})
+        self.index.write(spark.createDataFrame(index).coalesce(1), batch)
+
+    def replace(self, spark: SparkSession, batch: int, gone: DataFrame, keys: list[str], fresh: DataFrame) -> set[dt.date]:
+        """Take out the rows gone, which share keys with no others, add fresh ones; returns the days changed."""
+        days = self.days(gone.select(self.time_col).union(fresh.select(self.time_col)))
+        kept = self.read(spark, batch, days).join(gone.select(*keys), keys, "left_anti")
+        self.write(spark, batch, kept.select(*self.schema.names).union(fresh.select(*self.schema.names)), days)
+        return days

@@ -15,15 +15,15 @@ from clickpulse.operators import (
     behavior,
     cleaning,
     diagnostics,
+    paths,
     profiling,
     reliability,
     retention,
     sessions,
 )
-from clickpulse.plans.merge import write_silver
+from clickpulse.plans.merge import silver_table
 from clickpulse.plans.store import new_version, register, write_version
 from clickpulse.sources import (
-    SILVER_COLUMNS,
     ensure_checkpoint_dir,
     lake_path,
     read_clickstream,
@@ -337,6 +337,15 @@ def release_failure_shift(spark: SparkSession, src: str) -> DataFrame:
     return diagnostics.release_failure_shift(clean(spark, src), read_releases(spark, src), 28)
 
 
+def session_paths(spark: SparkSession, src: str) -> DataFrame:
+    return paths.session_paths(clean(spark, src), SESSION_GAP_MINUTES)
+
+
+def retention_change_by_segment(spark: SparkSession, src: str) -> DataFrame:
+    """Where the change in month-1 retention since the mandatory 2FA rollout comes from."""
+    return paths.retention_change_by_segment(clean(spark, src), TWO_FA_ROLLOUT_AT)
+
+
 # ---- stored tables ---------------------------------------------------------------------
 
 
@@ -345,11 +354,13 @@ def quarantine_path(spark: SparkSession, src: str) -> str:
 
 
 def ingest_bronze_to_silver(spark: SparkSession, src: str) -> DataFrame:
-    """Write Silver (partitioned by event date) and the quarantine table; return Silver."""
-    path = new_version(lake_path(spark, src, "silver", "clickstream"))
-    write_silver(clean(spark, src), path)
+    """Write Silver (filed by event date) and the quarantine table; return Silver."""
+    silver = silver_table(lake_path(spark, src, "silver", "clickstream"))
+    silver.write(spark, silver.next_batch(spark), clean(spark, src))
     quarantined_events(spark, src)
-    return register(spark, "silver_events", path).select(*SILVER_COLUMNS)
+    stored = silver.read(spark)
+    stored.createOrReplaceTempView("silver_events")
+    return stored
 
 
 def quarantined_events(spark: SparkSession, src: str) -> DataFrame:

@@ -1,184 +1,72 @@
-"""Upserts into stored tables without a transactional table format.
-
-Silver is partitioned by event_date. A merge finds, for the event_ids of the
-incoming batch, the rows Silver already holds, picks the winner per event_id
-by the Silver rule, and rewrites only the date partitions that change
-(dynamic partition overwrite). The new partition contents are checkpointed
-first, because Spark cannot overwrite a table it is reading in the same job.
-Merging the same batch again picks the same winners, so replays change
-nothing.
+"""Upserts of landed events into Silver and of signups into the user dimension.
+
+A merge finds the rows that Silver holds for the event ids of a batch, picks
+the winner per event id by the Silver rule, and stores the days that change.
+Merging the same rows again changes nothing.
 """
 
+import datetime as dt
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from clickpulse.functions import event_date
+from clickpulse.operators.behavior import SIGNUP, user_dimension
 from clickpulse.operators.cleaning import keep_earliest
-from clickpulse.plans.store import path_exists
+from clickpulse.plans.batches import DayTable
 from clickpulse.sources import SILVER_COLUMNS, ensure_checkpoint_dir
 
+_TYPES = {"event_id": T.LongType(), "user_id": T.LongType(), "event_time": T.TimestampNTZType(), "ingested_at": T.TimestampNTZType()}
+SILVER_SCHEMA = T.StructType([T.StructField(c, _TYPES.get(c, T.StringType())) for c in SILVER_COLUMNS])
+DIMENSION_SCHEMA = "user_id long, first_signup_time timestamp_ntz, signup_month date, signup_tier string, signup_count long"
+
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a table is stored at path, readable or not."""
-    return path_exists(spark, path)
+def silver_table(path: str) -> DayTable:
+    return DayTable(path, SILVER_SCHEMA, "event_time")
 
 
-def write_silver(df: DataFrame, path: str) -> None:
-    out = df.select(*SILVER_COLUMNS).withColumn("event_date", event_date("event_time"))
-    out.repartitionByRange("event_date", "event_id").write.mode("overwrite").partitionBy("event_date").parquet(path)
+def dimension_table(path: str) -> DayTable:
+    return DayTable(path, T.StructType.fromDDL(DIMENSION_SCHEMA), "first_signup_time")
 
 
 class SilverChange(NamedTuple):
-    """What a merge changed: partitions rewritten, winner rows added, rows they replaced."""
+    """What a merge changed: the days, the winner rows added, and the rows they replaced."""
 
-    dates: DataFrame
+    days: set[dt.date]
     inserted: DataFrame
     removed: DataFrame
 
 
-def merge_into_silver(
-    spark: SparkSession, silver_path: str, batch: DataFrame, record: str | None = None
-) -> SilverChange:
-    """Upsert usable rows (Silver columns, any number per event_id) into Silver.
+def merge_into_silver(spark: SparkSession, silver: DayTable, rows: DataFrame, batch: int | None = None) -> SilverChange:
+    """Upsert usable rows (Silver columns, any number per event id) as this batch, or as the next one.
 
-    All three parts of the returned change are checkpointed, so they stay
-    valid after Silver is overwritten and callers can update metrics from
-    them incrementally. With a record path the change is stored there before
-    Silver is touched; a batch that is run again after a stop finds it and
-    applies the same change, even if Silver already holds its rows.
+    Over the whole history only event ids are read; full rows are read for
+    the days that hold an id of the batch.
     """
     ensure_checkpoint_dir(spark)
-    if record and path_exists(spark, f"{record}/removed/_SUCCESS"):
-        return _apply(spark, silver_path, *_recorded(spark, record))
-    incoming = keep_earliest(batch.select(*SILVER_COLUMNS))
-    if not table_exists(spark, silver_path):
-        inserted = incoming.checkpoint(eager=True)
-        removed = inserted.limit(0).checkpoint(eager=True)
-        _store_record(inserted, removed, record)
-        return _apply(spark, silver_path, inserted, removed)
-
-    silver = spark.read.parquet(silver_path)
-    current = silver.join(incoming.select("event_id"), "event_id", "left_semi")
-    winners = keep_earliest(current.select(*SILVER_COLUMNS).unionByName(incoming))
-    # Winners that differ from what Silver holds: new event_ids or better rows.
-    held = current.select(*[F.col(c).alias(f"_{c}") for c in SILVER_COLUMNS])
-    same = [winners[c].eqNullSafe(held[f"_{c}"]) for c in SILVER_COLUMNS]
-    cond = same[0]
-    for c in same[1:]:
-        cond = cond & c
-    inserted = winners.join(held, cond, "left_anti").checkpoint(eager=True)
-    removed = current.join(inserted.select("event_id"), "event_id", "left_semi").select(*SILVER_COLUMNS)
-    removed = removed.checkpoint(eager=True)
-    _store_record(inserted, removed, record)
-    return _apply(spark, silver_path, inserted, removed)
-
-
-def _store_record(inserted: DataFrame, removed: DataFrame, record: str | None) -> None:
-    """removed is written last: its success mark makes the record complete."""
-    if record:
-        inserted.write.mode("overwrite").parquet(f"{record}/inserted")
-        removed.write.mode("overwrite").parquet(f"{record}/removed")
-
-
-def _recorded(spark: SparkSession, record: str) -> tuple[DataFrame, DataFrame]:
-    return spark.read.parquet(f"{record}/inserted"), spark.read.parquet(f"{record}/removed")
-
-
-def _apply(spark: SparkSession, silver_path: str, inserted: DataFrame, removed: DataFrame) -> SilverChange:
-    """Rewrite the touched dates of Silver; doing so twice gives the same table."""
-    dates = (
-        inserted.select(event_date("event_time").alias("event_date"))
-        .unionByName(removed.select(event_date("event_time").alias("event_date")))
-        .distinct()
-        .checkpoint(eager=True)
-    )
-    if not table_exists(spark, silver_path):
-        write_silver(inserted, silver_path)
-        return SilverChange(dates, inserted, removed)
-    silver = spark.read.parquet(silver_path)
-    changed_ids = inserted.select("event_id")
-    keep = silver.join(dates, "event_date", "left_semi").join(changed_ids, "event_id", "left_anti")
-    fresh = inserted.withColumn("event_date", event_date("event_time"))
-    rewritten = keep.select(*SILVER_COLUMNS, "event_date").unionByName(fresh.select(*SILVER_COLUMNS, "event_date"))
-    rewritten = rewritten.checkpoint(eager=True)
-    emptied = dates.join(rewritten.select("event_date").distinct(), "event_date", "left_anti").limit(1).count()
-    if emptied:
-        # A partition would lose its last row: rewrite all of Silver instead.
-        untouched = silver.join(dates, "event_date", "left_anti")
-        full = untouched.select(*SILVER_COLUMNS, "event_date").unionByName(rewritten).checkpoint(eager=True)
-        full.repartitionByRange("event_date", "event_id").write.mode("overwrite").partitionBy("event_date").parquet(
-            silver_path
-        )
-    elif rewritten.limit(1).count():
-        (
-            rewritten.repartitionByRange("event_date", "event_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("event_date")
-            .parquet(silver_path)
-        )
-    return SilverChange(dates, inserted, removed)
-
-
-def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
-    return spark.read.parquet(silver_path).select(*SILVER_COLUMNS)
-
-
-DIMENSION_COLUMNS = ["user_id", "first_signup_time", "signup_month", "signup_tier", "signup_count", "first_signup_id"]
-
-
-def merge_user_dimension(
-    spark: SparkSession, dim_path: str, signups: DataFrame, signup_ids_path: str
-) -> DataFrame:
-    """Upsert a batch of clean signup events into the stored user dimension.
-
-    The dimension keeps, per user, the earliest signup (time, then event_id)
-    and its tier. signup_count must not count a re-delivered signup twice, so
-    the ids of counted signups are stored beside the dimension; only unseen
-    ids add to the count, which makes a replay of the same batch a no-op.
+    batch = silver.next_batch(spark) if batch is None else batch
+    incoming = keep_earliest(rows.select(*SILVER_COLUMNS)).checkpoint()
+    ids = incoming.select("event_id")
+    held_on = silver.days(silver.read(spark, batch).join(ids, "event_id", "left_semi"))
+    held = silver.read(spark, batch, held_on).join(ids, "event_id", "left_semi").select(*SILVER_COLUMNS)
+    winners = keep_earliest(held.union(incoming))
+    inserted = winners.subtract(held).checkpoint()
+    removed = held.join(inserted.select("event_id"), "event_id", "left_semi").select(*SILVER_COLUMNS).checkpoint()
+    days = silver.replace(spark, batch, removed, ["event_id"], inserted)
+    return SilverChange(days, inserted, removed)
+
+
+def merge_user_dimension(spark: SparkSession, dimension: DayTable, change: SilverChange, silver: DayTable, batch: int | None = None) -> None:
+    """Bring the dimension up to date with a change of Silver.
+
+    Users who gained or lost a signup are worked out anew from all of their
+    signups in Silver, so a replaced event leaves no trace.
     """
     ensure_checkpoint_dir(spark)
-    batch = signups.select("user_id", "event_id", "event_time", "plan_tier").dropDuplicates(["event_id"])
-    if table_exists(spark, signup_ids_path):
-        seen = spark.read.parquet(signup_ids_path)
-        new = batch.join(seen.select("event_id"), "event_id", "left_anti")
-        ids = seen.unionByName(new.select("event_id", "user_id")).checkpoint(eager=True)
-    else:
-        new = batch
-        ids = batch.select("event_id", "user_id").checkpoint(eager=True)
-    counted = new.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-    first = (
-        batch.groupBy("user_id")
-        .agg(F.min(F.struct("event_time", "event_id", "plan_tier")).alias("first"))
-        .join(counted, "user_id", "left")
-        .withColumn("n", F.coalesce(F.col("n"), F.lit(0)))
-    )
-    incoming = first.select(
-        "user_id",
-        F.col("first.event_time").alias("first_signup_time"),
-        F.trunc(F.to_date("first.event_time"), "month").alias("signup_month"),
-        F.col("first.plan_tier").alias("signup_tier"),
-        F.col("n").alias("signup_count"),
-        F.col("first.event_id").alias("first_signup_id"),
-    )
-    if table_exists(spark, dim_path):
-        both = spark.read.parquet(dim_path).select(*DIMENSION_COLUMNS).unionByName(incoming)
-    else:
-        both = incoming
-    merged = both.groupBy("user_id").agg(
-        F.min(F.struct("first_signup_time", "first_signup_id", "signup_month", "signup_tier")).alias("f"),
-        F.sum("signup_count").alias("signup_count"),
-    )
-    merged = merged.select(
-        "user_id",
-        "f.first_signup_time",
-        "f.signup_month",
-        "f.signup_tier",
-        F.col("signup_count").cast("long").alias("signup_count"),
-        F.col("f.first_signup_id").alias("first_signup_id"),
-    ).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(dim_path)
-    ids.write.mode("overwrite").parquet(signup_ids_path)
-    return spark.read.parquet(dim_path).select(*DIMENSION_COLUMNS[:-1])
+    batch = dimension.next_batch(spark) if batch is None else batch
+    signups = change.inserted.union(change.removed).where(F.col("event_type") == SIGNUP)
+    users = signups.select("user_id").distinct().checkpoint()
+    theirs = silver.read(spark).where(F.col("event_type") == SIGNUP).join(users, "user_id", "left_semi")
+    gone = dimension.read(spark, batch).join(users, "user_id", "left_semi").checkpoint()
+    dimension.replace(spark, batch, gone, ["user_id"], user_dimension(theirs).checkpoint())

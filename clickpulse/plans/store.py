@@ -6,6 +6,7 @@ when its write is complete; the latest complete one is the table.
 """
 
 import time
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,14 +23,20 @@ def new_version(path: str) -> str:
     return f"{path}/{time.time_ns():020d}-{uuid4().hex[:8]}"
 
 
-def latest_version(spark: SparkSession, path: str) -> str | None:
-    """The newest version of the table at path whose write is complete."""
+def newest_complete(spark: SparkSession, path: str, wanted: Callable[[str], bool] = lambda name: True) -> str | None:
+    """Name of the newest version of the table at path, among those wanted, whose write is complete."""
     if not path_exists(spark, path):
         return None
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     found = target.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(target)
-    names = sorted((f.getPath().getName() for f in found), reverse=True)
-    return next((f"{path}/{name}" for name in names if path_exists(spark, f"{path}/{name}/_SUCCESS")), None)
+    names = sorted(filter(wanted, (f.getPath().getName() for f in found)), reverse=True)
+    return next((name for name in names if path_exists(spark, f"{path}/{name}/_SUCCESS")), None)
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """Path of the newest version of the table at path whose write is complete."""
+    name = newest_complete(spark, path)
+    return name and f"{path}/{name}"
 
 
 def write_version(df: DataFrame, path: str) -> str:

@@ -22,6 +22,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# A value may hold line breaks, and a row that doesn't fit the schema is an error.
+READ_OPTIONS = CSV_OPTIONS | {"multiLine": "true", "mode": "FAILFAST"}
+
 EVENTS_CSV_SCHEMA = T.StructType(
     [
         T.StructField("event_id", T.LongType()),
@@ -49,10 +52,4 @@ def read_events_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return (
-        spark.read.schema(schema)
-        .options(**CSV_OPTIONS)
-        .option("multiLine", "true")
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)

@@ -3,11 +3,11 @@
 The file source reads each landed file once and records progress in the
 checkpoint, so a restart resumes after the last committed micro-batch. In
 foreachBatch every micro-batch is (1) quarantined rows written under their
-batch id (a replay overwrites the same folder), (2) usable rows merged into
-Silver by the Silver rule, and (3) the exact change (rows added, rows they
-replaced, dates touched) handed to the refresh functions, which update their
-tables idempotently. Nothing is dropped for lateness: a row that lands
-weeks late still updates every affected result.
+batch id, (2) usable rows merged into Silver by the Silver rule, and (3) the
+exact change (rows added, rows they replaced, days touched) handed to the
+refresh functions. All of them store versions numbered by batch, so a batch
+that runs again after a stop gives the same tables. Nothing is dropped for
+lateness: a row that lands weeks late still updates every affected result.
 """
 
 from collections.abc import Callable
@@ -16,19 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.operators.cleaning import RAW_COLUMNS, quarantined_rows, usable_rows
-from clickpulse.plans.merge import SilverChange, merge_into_silver, read_silver, table_exists
+from clickpulse.plans.batches import DayTable
+from clickpulse.plans.merge import SilverChange, merge_into_silver, silver_table
+from clickpulse.plans.store import path_exists
 from clickpulse.sources import CLICKSTREAM_SCHEMA, ensure_checkpoint_dir
+from clickpulse.sources.csv import READ_OPTIONS
 
-Refresh = Callable[[SparkSession, int, SilverChange, DataFrame], None]
+Refresh = Callable[[SparkSession, int, SilverChange, DayTable], None]
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Raw clickstream files as they land (Parquet, declared schema), oldest first."""
-    return (
-        spark.readStream.schema(CLICKSTREAM_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(landing_dir)
-    )
+def landing_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1, file_format: str = "parquet") -> DataFrame:
+    """Raw clickstream files as they land (Parquet or CSV, declared schema), oldest first."""
+    reader = spark.readStream.schema(CLICKSTREAM_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+    if file_format == "csv":
+        reader = reader.options(**READ_OPTIONS)
+    return reader.format(file_format).load(landing_dir)
 
 
 def run_silver_stream(
@@ -39,29 +41,27 @@ def run_silver_stream(
     refreshers: list[Refresh] | None = None,
     files_per_trigger: int = 1,
     available_now: bool = True,
+    file_format: str = "parquet",
 ) -> None:
     """Run the ingest stream; with available_now it stops once all landed files are processed."""
     ensure_checkpoint_dir(spark)
-    silver_path = f"{lake_dir}/silver"
-    quarantine_path = f"{lake_dir}/quarantine"
+    silver = silver_table(f"{lake_dir}/silver")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        q = quarantined_rows(batch).withColumn("batch_id", F.lit(batch_id))
-        if q.limit(1).count():
-            (
-                q.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id")
-                .parquet(quarantine_path)
-            )
-        rows = usable_rows(batch)
-        if not rows.limit(1).count():
-            return
-        change = merge_into_silver(spark, silver_path, rows, f"{lake_dir}/changes/{batch_id}")
+        batch.persist()
+        quarantined = quarantined_rows(batch).withColumn("batch_id", F.lit(batch_id))
+        (
+            quarantined.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(f"{lake_dir}/quarantine")
+        )
+        change = merge_into_silver(spark, silver, usable_rows(batch), batch_id)
+        batch.unpersist()
         for refresh in refreshers or []:
-            refresh(spark, batch_id, change, read_silver(spark, silver_path))
+            refresh(spark, batch_id, change, silver)
 
-    writer = landing_stream(spark, landing_dir, files_per_trigger).writeStream.foreachBatch(process)
+    writer = landing_stream(spark, landing_dir, files_per_trigger, file_format).writeStream.foreachBatch(process)
     writer = writer.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
@@ -71,11 +71,7 @@ def run_silver_stream(
 
 def read_quarantine(spark: SparkSession, lake_dir: str) -> DataFrame:
     path = f"{lake_dir}/quarantine"
-    if not table_exists(spark, path):
-        return spark.createDataFrame([], CLICKSTREAM_SCHEMA).withColumn("reason", F.lit(None).cast("string"))
-    return spark.read.parquet(path).select(*RAW_COLUMNS, "reason")
-
-
-def replace_small_table(spark: SparkSession, df: DataFrame, path: str) -> None:
-    """Overwrite a calendar-sized result table from a DataFrame that may read it."""
-    df.checkpoint(eager=True).write.mode("overwrite").parquet(path)
+    schema = f"{CLICKSTREAM_SCHEMA.toDDL()}, reason string"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*RAW_COLUMNS, "reason")

@@ -1,92 +1,73 @@
 """Refresh functions run after each micro-batch's Silver merge.
 
-Each keeps one result table exact for all clean events seen so far:
-weekly 2FA counts are updated from the batch's added and replaced rows;
-distinct-user results are recomputed only for the dates the batch touched,
-reading those Silver partitions (partition pruning); sessions are re-merged
-only where new events fall within the gap of stored sessions.
+Each keeps one result table exact for all clean events seen so far. A batch
+starts from the version that the one before it left: weekly 2FA counts add
+the batch's new rows and take off replaced ones; distinct users are counted
+again for the days the batch touched; sessions are built again where an
+event was added or replaced.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickpulse.functions import event_date, ratio_pct, round_half_up, week_start
 from clickpulse.operators import activity, retention
 from clickpulse.operators.reliability import FAILED, PASSED
 from clickpulse.operators.sessions import session_table, sessionize
-from clickpulse.plans.merge import SilverChange, table_exists
-from clickpulse.streaming.engine import replace_small_table
+from clickpulse.plans.batches import BatchTable, DayTable
+from clickpulse.plans.merge import SilverChange
 
+_COUNTS = ["challenges_issued", "challenges_failed", "events"]
 
-def _weekly_deltas(change: SilverChange) -> DataFrame:
-    def counts(df: DataFrame, sign: int) -> DataFrame:
-        return df.groupBy(week_start("event_time").alias("week_start")).agg(
-            (F.count_if(F.col("event_type") == PASSED) * sign).alias("d_issued"),
-            (F.count_if(F.col("event_type") == FAILED) * sign).alias("d_failed"),
-            (F.count(F.lit(1)) * sign).alias("d_events"),
-        )
 
-    return counts(change.inserted, 1).unionByName(counts(change.removed, -1))
+def _weekly_counts(events: DataFrame, sign: int) -> DataFrame:
+    return events.groupBy(week_start("event_time").alias("week_start")).agg(
+        (F.count_if(F.col("event_type") == PASSED) * sign).alias("challenges_issued"),
+        (F.count_if(F.col("event_type") == FAILED) * sign).alias("challenges_failed"),
+        (F.count("*") * sign).alias("events"),
+    )
 
 
-def _with_rate(weekly: DataFrame) -> DataFrame:
-    attempts = F.col("challenges_issued") + F.col("challenges_failed")
-    return weekly.withColumn(
-        "two_fa_failure_rate_pct", round_half_up(ratio_pct("challenges_failed", attempts), 2)
-    )
+def _rate(passed: Column, failed: Column) -> Column:
+    return round_half_up(ratio_pct(failed, passed + failed), 2)
 
 
 class WeeklyFailureRate:
-    """Weekly 2FA table (weeks with any clean event), updated from each batch's deltas."""
+    """Weekly 2FA table (weeks with any clean event)."""
 
     def __init__(self, path: str):
-        self.path = path
+        self.table = BatchTable(path)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return _with_rate(
-            spark.read.parquet(self.path).where(F.col("events") > 0).select(
-                "week_start", "challenges_issued", "challenges_failed"
-            )
-        )
+        rate = _rate(F.col("challenges_issued"), F.col("challenges_failed"))
+        return self.table.read(spark).select("week_start", *_COUNTS[:2], rate.alias("two_fa_failure_rate_pct"))
 
-    def __call__(self, spark: SparkSession, batch_id: int, change: SilverChange, silver: DataFrame) -> None:
-        deltas = _weekly_deltas(change)
-        if table_exists(spark, self.path):
-            old = spark.read.parquet(self.path).select(
-                "week_start",
-                F.col("challenges_issued").alias("d_issued"),
-                F.col("challenges_failed").alias("d_failed"),
-                F.col("events").alias("d_events"),
-            )
-            deltas = old.unionByName(deltas)
-        new = deltas.groupBy("week_start").agg(
-            F.sum("d_issued").cast("long").alias("challenges_issued"),
-            F.sum("d_failed").cast("long").alias("challenges_failed"),
-            F.sum("d_events").cast("long").alias("events"),
-        )
-        replace_small_table(spark, new.where(F.col("events") > 0), self.path)
+    def __call__(self, spark: SparkSession, batch: int, change: SilverChange, silver: DayTable) -> None:
+        parts = [self.table.read(spark, batch), _weekly_counts(change.inserted, 1), _weekly_counts(change.removed, -1)]
+        counts = reduce(DataFrame.unionByName, [p for p in parts if p is not None])
+        counts = counts.groupBy("week_start").agg(*[F.sum(c).alias(c) for c in _COUNTS])
+        self.table.write(counts.where("events > 0"), batch)
 
 
 class DailyActiveUsers:
-    """Exact DAU per (date, tier), recomputed for the dates a batch touched."""
+    """Exact DAU per (date, tier)."""
 
     def __init__(self, path: str):
-        self.path = path
+        self.table = BatchTable(path)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).select("event_date", "plan_tier", "dau")
-
-    def __call__(self, spark: SparkSession, batch_id: int, change: SilverChange, silver: DataFrame) -> None:
-        touched = silver.withColumn("event_date", event_date("event_time")).join(change.dates, "event_date", "left_semi")
-        fresh = (
-            touched.where(F.col("plan_tier").isNotNull())
-            .groupBy("event_date", "plan_tier")
-            .agg(F.count_distinct("user_id").alias("dau"))
-        )
-        if table_exists(spark, self.path):
-            kept = spark.read.parquet(self.path).join(change.dates, "event_date", "left_anti")
-            fresh = kept.unionByName(fresh)
-        replace_small_table(spark, fresh, self.path)
+        return self.table.read(spark).select("event_date", "plan_tier", "dau")
+
+    def __call__(self, spark: SparkSession, batch: int, change: SilverChange, silver: DayTable) -> None:
+        touched = silver.read(spark, days=change.days).where("plan_tier is not null")
+        counts = touched.groupBy(event_date("event_time").alias("event_date"), "plan_tier").agg(F.count_distinct("user_id").alias("dau"))
+        old = self.table.read(spark, batch)
+        if old is not None:
+            counts = counts.unionByName(old.where(~F.col("event_date").isin(list(change.days))))
+        self.table.write(counts, batch)
 
 
 class IncidentAlerts:
@@ -94,62 +75,44 @@ class IncidentAlerts:
 
     Within a batch, added 2FA rows are replayed in landing order on top of
     the week's counts before the batch; the first row after which the rate
-    is at or above the limit raises the alert. Stored alerts are never
-    raised again, also after a restart or replay.
+    is at or above the limit raises the alert. A raised alert stays.
     """
 
     def __init__(self, path: str, weekly: WeeklyFailureRate, limit_pct: float):
-        self.path = path
+        self.table = BatchTable(path)
         self.weekly = weekly
         self.limit = float(limit_pct)
 
-    def __call__(self, spark: SparkSession, batch_id: int, change: SilverChange, silver: DataFrame) -> None:
-        if table_exists(spark, self.weekly.path):
-            before = spark.read.parquet(self.weekly.path).select(
-                "week_start", F.col("challenges_issued").alias("p0"), F.col("challenges_failed").alias("f0")
-            )
-        else:
-            before = None
-        removed = _weekly_deltas(SilverChange(change.dates, change.inserted.limit(0), change.removed))
-        removed = removed.select("week_start", F.col("d_issued").alias("rp"), F.col("d_failed").alias("rf"))
+    def __call__(self, spark: SparkSession, batch: int, change: SilverChange, silver: DayTable) -> None:
+        parts = [self.weekly.table.read(spark, batch), _weekly_counts(change.removed, -1)]
+        base = reduce(DataFrame.unionByName, [p for p in parts if p is not None])
+        base = base.groupBy("week_start").agg(F.sum("challenges_issued").alias("p0"), F.sum("challenges_failed").alias("f0"))
         adds = change.inserted.where(F.col("event_type").isin(PASSED, FAILED)).select(
-            week_start("event_time").alias("week_start"),
-            "ingested_at",
-            "source_file",
-            "event_id",
-            (F.col("event_type") == PASSED).cast("long").alias("p"),
-            (F.col("event_type") == FAILED).cast("long").alias("f"),
+            week_start("event_time").alias("week_start"), F.date_trunc("minute", "ingested_at").alias("minute"),
+            "ingested_at", "source_file", "event_id",
+            (F.col("event_type") == PASSED).cast("long").alias("p"), (F.col("event_type") == FAILED).cast("long").alias("f"),
         )
-        if before is not None:
-            adds = adds.join(before, "week_start", "left")
-        else:
-            adds = adds.withColumn("p0", F.lit(0).cast("long")).withColumn("f0", F.lit(0).cast("long"))
-        adds = adds.join(removed, "week_start", "left")
-        order = Window.partitionBy("week_start").orderBy("ingested_at", "source_file", "event_id").rowsBetween(
-            Window.unboundedPreceding, 0
-        )
-        z = F.lit(0).cast("long")
-        passed = F.coalesce("p0", z) + F.coalesce("rp", z) + F.sum("p").over(order)
-        failed = F.coalesce("f0", z) + F.coalesce("rf", z) + F.sum("f").over(order)
-        rate = round_half_up(ratio_pct(failed, passed + failed), 2)
-        crossed = adds.withColumn("rate", rate).where(F.col("rate") >= self.limit)
-        alerts = crossed.groupBy("week_start").agg(F.min(F.struct("ingested_at", "source_file", "event_id")).alias("a"))
-        alerts = alerts.select("week_start", F.col("a.ingested_at").alias("first_alert_at"))
-        if table_exists(spark, self.path):
-            old = spark.read.parquet(self.path)
+        # Counts before each minute first, so that no task has to sort all rows of a week.
+        earlier = Window.partitionBy("week_start").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+        minutes = adds.groupBy("week_start", "minute").agg(F.sum("p").alias("mp"), F.sum("f").alias("mf")).join(base, "week_start", "left")
+        total = lambda start, part: F.coalesce(start, F.lit(0)) + F.coalesce(F.sum(part).over(earlier), F.lit(0))
+        minutes = minutes.select("week_start", "minute", total("p0", "mp").alias("p0"), total("f0", "mf").alias("f0"))
+        order = Window.partitionBy("week_start", "minute").orderBy("ingested_at", "source_file", "event_id")
+        order = order.rowsBetween(Window.unboundedPreceding, 0)
+        same = adds["week_start"].eqNullSafe(minutes["week_start"]) & adds["minute"].eqNullSafe(minutes["minute"])
+        rows = adds.join(minutes, same).select(adds["*"], "p0", "f0")
+        rate = _rate(F.col("p0") + F.sum("p").over(order), F.col("f0") + F.sum("f").over(order))
+        alerts = rows.withColumn("rate", rate).where(F.col("rate") >= self.limit)
+        alerts = alerts.groupBy("week_start").agg(F.min("ingested_at").alias("first_alert_at"))
+        old = self.table.read(spark, batch)
+        if old is not None:
             alerts = old.unionByName(alerts.join(old, "week_start", "left_anti"))
-        # Materialise before the weekly table (which alerts read) is replaced.
-        alerts = alerts.checkpoint(eager=True)
-        self.weekly(spark, batch_id, change, silver)
-        alerts.write.mode("overwrite").parquet(self.path)
+        self.table.write(alerts, batch)
+        self.weekly(spark, batch, change, silver)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        rates = self.weekly.read(spark)
-        alerts = spark.read.parquet(self.path) if table_exists(spark, self.path) else None
-        final = rates.where(F.col("two_fa_failure_rate_pct") >= self.limit)
-        if alerts is None:
-            return final.select("week_start", "two_fa_failure_rate_pct").limit(0)
-        return final.join(alerts, "week_start", "inner").select(
+        reached = self.weekly.read(spark).where(F.col("two_fa_failure_rate_pct") >= self.limit)
+        return reached.join(self.table.read(spark), "week_start").select(
             "week_start",
             F.col("two_fa_failure_rate_pct").alias("failure_rate_pct"),
             F.lit(self.limit).alias("limit_pct"),
@@ -157,93 +120,79 @@ class IncidentAlerts:
         )
 
 
+_SESSIONS = "user_id long, session_start timestamp_ntz, session_end timestamp_ntz, event_count long"
+
+
+def _by_day(spans: DataFrame, start: Column, end: Column) -> DataFrame:
+    """A row for each day of each span, so that joins on user and day stay small for any user."""
+    return spans.withColumn("day", F.explode(F.sequence(F.to_date(start), F.to_date(end))))
+
+
 class Sessions:
-    """Sessions table kept exact by merging new events with nearby stored sessions.
+    """Sessions table kept exact as events are added and replaced.
 
-    Only sessions of users with new events whose span lies within the gap of
-    a new event can change; those and the new events are merged as intervals
-    (a running latest end per user) and replace the old rows.
+    Stored sessions within the gap of such an event can change. Their events
+    are read again from Silver, and the sessions built anew.
     """
 
     def __init__(self, path: str, gap_minutes: int = 90):
-        self.path = path
+        self.table = DayTable(path, T.StructType.fromDDL(_SESSIONS), "session_start")
         self.gap_minutes = int(gap_minutes)
         self.gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).select("user_id", "session_start", "session_end", "event_count")
-
-    def __call__(self, spark: SparkSession, batch_id: int, change: SilverChange, silver: DataFrame) -> None:
-        # The batch's own events first collapse into sessions with the
-        # skew-safe (user, hour) sessionizer, so a heavy user's batch is not
-        # sorted in one task; only those sessions meet the stored ones.
-        points = session_table(sessionize(change.inserted, self.gap_minutes))
-        if table_exists(spark, self.path):
-            stored = spark.read.parquet(self.path)
-            span = points.groupBy("user_id").agg(
-                F.min("session_start").alias("lo"), F.max("session_end").alias("hi")
-            )
-            cand = stored.join(span, "user_id", "inner").where(
-                (F.col("session_end") >= F.col("lo") - self.gap) & (F.col("session_start") <= F.col("hi") + self.gap)
-            )
-            cand = cand.select("user_id", "session_start", "session_end", "event_count")
-            untouched = stored.join(cand.select("user_id", "session_start"), ["user_id", "session_start"], "left_anti")
-            items = cand.unionByName(points)
-        else:
-            untouched = None
-            items = points
-        w = Window.partitionBy("user_id").orderBy("session_start", "session_end")
-        reach = F.max("session_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
-        items = items.withColumn("starts", (reach.isNull() | (F.col("session_start") > reach + self.gap)).cast("int"))
-        items = items.withColumn("sid", F.sum("starts").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        merged = items.groupBy("user_id", "sid").agg(
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
-            F.sum("event_count").cast("long").alias("event_count"),
-        ).drop("sid")
-        new = merged if untouched is None else untouched.unionByName(merged)
-        replace_small_table(spark, new, self.path)
+        return self.table.read(spark)
+
+    def __call__(self, spark: SparkSession, batch: int, change: SilverChange, silver: DayTable) -> None:
+        changed = session_table(sessionize(change.inserted.union(change.removed), self.gap_minutes))
+        changed = changed.select("user_id", F.col("session_start").alias("low"), F.col("session_end").alias("high")).checkpoint()
+        stored = _by_day(self.table.read(spark, batch), F.col("session_start"), F.col("session_end"))
+        near = stored.join(_by_day(changed, F.col("low") - self.gap, F.col("high") + self.gap), ["user_id", "day"])
+        near = near.where((F.col("session_end") >= F.col("low") - self.gap) & (F.col("session_start") <= F.col("high") + self.gap))
+        near = near.select(*self.table.schema.names).distinct().checkpoint()
+        spans = changed.union(near.select("user_id", "session_start", "session_end"))
+        spans = _by_day(spans, F.col("low"), F.col("high")).checkpoint()
+        days = {r[0] for r in spans.select("day").distinct().collect()}
+        events = silver.read(spark, days=days).withColumn("day", event_date("event_time")).alias("e")
+        inside = (
+            (F.col("e.user_id") == F.col("s.user_id")) & (F.col("e.day") == F.col("s.day"))
+            & F.col("event_time").between(F.col("low"), F.col("high"))
+        )
+        again = events.join(spans.alias("s"), inside, "left_semi")
+        self.table.replace(spark, batch, near, ["user_id", "session_start"], session_table(sessionize(again, self.gap_minutes)).checkpoint())
+
+
+_ACTIVITY = "event_date date, user_id long, plan_tier string, event_type string"
 
 
 class GoldTables:
     """Cohort retention, stickiness and pro retention over a compact activity table.
 
-    The activity state holds distinct (date, user, tier, signup-or-not) rows;
-    a batch recomputes only its touched dates from Silver, then the Gold
-    tables are rebuilt from the state, since a late event can move a user
-    into an earlier cohort and so change every cell of that user.
+    The activity table holds distinct (date, user, tier, signup-or-not) rows;
+    a batch stores only the days it touched. The Gold tables are then built
+    from all of it, since a late event can move a user into an earlier cohort
+    and so change every cell of that user.
     """
 
     def __init__(self, lake_dir: str):
-        self.state = f"{lake_dir}/activity_state"
-        self.gold = f"{lake_dir}/gold"
-
-    def __call__(self, spark: SparkSession, batch_id: int, change: SilverChange, silver: DataFrame) -> None:
-        touched = silver.withColumn("event_date", event_date("event_time")).join(change.dates, "event_date", "left_semi")
-        fresh = touched.select(
-            "event_date",
-            "user_id",
-            "plan_tier",
-            F.when(F.col("event_type") == "signup", F.lit("signup")).otherwise(F.lit("active")).alias("event_type"),
-        ).distinct()
-        if table_exists(spark, self.state):
-            kept = spark.read.parquet(self.state).join(change.dates, "event_date", "left_anti")
-            fresh = kept.unionByName(fresh)
-        replace_small_table(spark, fresh, self.state)
-        ev = spark.read.parquet(self.state).withColumn("event_time", F.col("event_date").cast("timestamp_ntz"))
-        tables = {
-            "cohort_retention": retention.cohort_retention(ev, "month"),
-            "dau_mau_stickiness": activity.stickiness(ev, "plan_tier"),
-            "tier_cohort_retention": retention.segment_retention(ev, "plan_tier", "pro", 2),
-        }
-        for name, df in tables.items():
-            df.write.mode("overwrite").parquet(f"{self.gold}/{name}")
+        self.activity = DayTable(f"{lake_dir}/activity", T.StructType.fromDDL(_ACTIVITY), "event_date")
+        self.gold = {name: BatchTable(f"{lake_dir}/gold/{name}") for name in ("cohort_retention", "dau_mau_stickiness", "tier_cohort_retention")}
+
+    def __call__(self, spark: SparkSession, batch: int, change: SilverChange, silver: DayTable) -> None:
+        kind = F.when(F.col("event_type") == "signup", F.lit("signup")).otherwise(F.lit("active"))
+        touched = silver.read(spark, days=change.days)
+        touched = touched.select(event_date("event_time").alias("event_date"), "user_id", "plan_tier", kind.alias("event_type"))
+        self.activity.write(spark, batch, touched.distinct(), change.days)
+        ev = self.activity.read(spark).withColumn("event_time", F.col("event_date").cast("timestamp_ntz"))
+        self.gold["cohort_retention"].write(retention.cohort_retention(ev, "month"), batch)
+        self.gold["dau_mau_stickiness"].write(activity.stickiness(ev, "plan_tier"), batch)
+        self.gold["tier_cohort_retention"].write(retention.segment_retention(ev, "plan_tier", "pro", 2), batch)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        counts = None
-        for name in ["cohort_retention", "dau_mau_stickiness", "tier_cohort_retention"]:
-            df = spark.read.parquet(f"{self.gold}/{name}")
-            df.createOrReplaceTempView(name)
-            c = df.select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
-            counts = c if counts is None else counts.unionByName(c)
-        return counts
+        """Register the tables and report their row counts."""
+        counts = []
+        for name, table in self.gold.items():
+            stored = table.read(spark)
+            stored.createOrReplaceTempView(name)
+            counts.append(stored.select(F.lit(name).alias("table_name"), F.count("*").alias("row_count")))
+        return reduce(DataFrame.unionByName, counts)

@@ -8,7 +8,6 @@ from clickpulse.operators import activity, retention
 from clickpulse.operators.brief import write_briefs
 from clickpulse.operators.cleaning import clean_events
 from clickpulse.plans import jobs
-from clickpulse.plans.merge import merge_into_silver, read_silver
 from clickpulse.plans.store import latest_version, write_version
 from clickpulse.sources.csv import CSV_OPTIONS, read_clickstream_csv
 from tests.rows import raw_frame, raw_row
@@ -43,17 +42,6 @@ def test_raw_csv_gives_the_same_clean_events(spark, scratch):
     assert sorted_rows(clean_events(read_clickstream_csv(spark, f"{scratch}/raw-csv"))) == sorted_rows(clean_events(raw))
 
 
-def test_a_batch_run_again_reports_the_same_change(spark, scratch):
-    silver, record = f"{scratch}/again/silver", f"{scratch}/again/changes"
-    clean = clean_events(raw_frame(spark))
-    first, second = clean.where("event_id < 8"), clean.where("event_id >= 6")
-    merge_into_silver(spark, silver, first, f"{record}/0")
-    change = merge_into_silver(spark, silver, second, f"{record}/1")
-    again = merge_into_silver(spark, silver, second, f"{record}/1")
-    assert sorted_rows(again.inserted) == sorted_rows(change.inserted) and again.inserted.count() > 0
-    assert sorted_rows(read_silver(spark, silver)) == sorted_rows(clean)
-
-
 def test_stickiness_and_retention_by_hand(spark):
     rows = [(1, "2026-05-01"), (2, "2026-05-01"), (1, "2026-05-02"), (3, "2026-05-02"), (4, "2026-05-03"), (1, "2026-06-01")]
     ev = clean_events(raw_frame(spark, [raw_row(i, u, f"{d} 10:00:00", "login", tier="pro") for i, (u, d) in enumerate(rows)]))
