@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickpulse.functions import event_date, month_start
 from clickpulse.plans.store import newest_complete
 
 
@@ -40,14 +41,16 @@ class BatchTable:
 
 
 class DayTable:
-    """A table of any size, filed by day; a batch stores only the days that it changes.
+    """A table of any size, filed by day (or by month); a batch stores only the days that it changes.
 
     An index names the version that holds each day, so that a reader opens
-    the files of the days it asks for and no others.
+    the files of the days it asks for and no others. A table filed by month
+    has the first of each month as its days.
     """
 
-    def __init__(self, path: str, schema: T.StructType, time_col: str):
+    def __init__(self, path: str, schema: T.StructType, time_col: str, by_month: bool = False):
         self.path, self.schema, self.time_col = path, schema, time_col
+        self.file_under = month_start if by_month else event_date
         self.index = BatchTable(f"{path}/index")
 
     def _versions(self, spark: SparkSession, before: int | None) -> dict[dt.date, str]:
@@ -68,13 +71,13 @@ class DayTable:
 
     def days(self, rows: DataFrame) -> set[dt.date]:
         """The days these rows are filed under: no more than the calendar has."""
-        return {r[0] for r in rows.select(F.to_date(self.time_col)).distinct().collect()}
+        return {r[0] for r in rows.select(self.file_under(self.time_col)).distinct().collect()}
 
     def write(self, spark: SparkSession, batch: int, rows: DataFrame, days: set[dt.date] | None = None) -> None:
         """Store rows as all that these days hold; without days, as the whole table."""
         version = _name(batch)
         files = f"{self.path}/rows/version={version}"
-        filed = rows.select(*self.schema.names, F.to_date(self.time_col).alias("day"))
+        filed = rows.select(*self.schema.names, self.file_under(self.time_col).alias("day"))
         filed.repartitionByRange("day", self.schema.names[0]).write.partitionBy("day").parquet(files)
         kept = {} if days is None else {d: v for d, v in self._versions(spark, batch).items() if d not in days}
         folder = spark._jvm.org.apache.hadoop.fs.Path(files)

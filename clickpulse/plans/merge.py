@@ -27,7 +27,7 @@ def silver_table(path: str) -> DayTable:
 
 
 def dimension_table(path: str) -> DayTable:
-    return DayTable(path, T.StructType.fromDDL(DIMENSION_SCHEMA), "first_signup_time")
+    return DayTable(path, T.StructType.fromDDL(DIMENSION_SCHEMA), "first_signup_time", by_month=True)
 
 
 class SilverChange(NamedTuple):
