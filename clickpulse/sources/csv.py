@@ -22,8 +22,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# A value may hold line breaks, and a row that doesn't fit the schema is an error.
-READ_OPTIONS = CSV_OPTIONS | {"multiLine": "true", "mode": "FAILFAST"}
+# A value may hold line breaks, and a row that doesn't fit the schema is an error. Empty text is read as NULL.
+READ_OPTIONS = CSV_OPTIONS | {"emptyValue": "", "multiLine": "true", "mode": "FAILFAST"}
 
 EVENTS_CSV_SCHEMA = T.StructType(
     [
