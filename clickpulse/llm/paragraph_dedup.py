@@ -1,17 +1,19 @@
 """Removal of passages that occur in an earlier document or earlier in the same one.
 
-A text is cut into units at line breaks and sentence ends. Each unit is
-normalised (lower case, single spaces) and hashed; the digests are grouped
-over the whole corpus, and the occurrence with the smallest document id and
-position is the one that stays. A run of repeated units is removed if it has
-at least ``min_words`` words, so short phrases that texts share by chance
-stay where they are.
+A text is cut into lines, and these into units at sentence ends. Each line
+and each unit is normalised (lower case, single spaces) and hashed; the
+digests are grouped over the whole corpus, and the occurrence with the
+smallest document id and position is the one that stays. A repeated line is
+removed whatever its length, and so is a paragraph of such lines. Other
+repeated units are removed if their run has at least ``min_words`` words, so
+short sentences that lines share by chance stay where they are.
 
 A null text stays null. Rows with the same id rank alike: none of them loses
 a passage to another one. Rows with a null id are kept as they are.
 """
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -23,41 +25,64 @@ from pyspark.sql import functions as F
 from clickpulse.llm.storage import stored
 
 MIN_WORDS = 20
-_UNIT = re.compile(r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+")
+_UNIT = re.compile(r"[^.!?\n]*(?:[.!?]+\s*|\n\s*)|[^.!?\n]+")
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
-def units(text: str) -> Iterator[tuple[str, int, int]]:
-    """(unit as it stands, digest, words); the units of a text add up to it."""
+def _digest(text: str) -> int:
+    return xxhash.xxh64_intdigest(text) - 2**63
+
+
+def _line_digest(words: list[str]) -> int:
+    """Differs from the digest of a unit with the same words: a sentence elsewhere does not make a line a repeat."""
+    return _digest(" ".join(words) + "\n") if words else 0
+
+
+def lines(text: str) -> Iterator[tuple[int, list[tuple[str, int, int]]]]:
+    """Each line's digest and units: (unit as it stands, digest, words); the units of a text add up to it."""
+    line, said = [], []
     for unit in _UNIT.findall(text):
         words = unit.lower().split()
-        yield unit, xxhash.xxh64_intdigest(" ".join(words)) - 2**63 if words else 0, len(words)
+        line.append((unit, _digest(" ".join(words)) if words else 0, len(words)))
+        said += words
+        if "\n" in unit:
+            yield _line_digest(said), line
+            line, said = [], []
+    if line:
+        yield _line_digest(said), line
+
+
+def digests_of(text: str) -> Iterator[int]:
+    """Of all lines and units with words."""
+    for whole, line in lines(text):
+        if whole:
+            yield whole
+        yield from (digest for _, digest, words in line if words)
 
 
 def cut(text: str, elsewhere: set[int], min_words: int = MIN_WORDS) -> tuple[str, list[dict[str, int]]]:
     """The text without its repeated passages, and where these were (code points, end exclusive)."""
-    kept, removed, run, seen = [], [], [], set()
-    at = start = run_words = 0
-
-    def close(end: int) -> None:
-        if run and run_words >= min_words:
-            removed.append({"start": start, "end": end})
-        else:
-            kept.extend(run)
-        run.clear()
-
-    for unit, digest, words in units(text):
-        if words and not (digest in elsewhere or digest in seen):
-            close(at)
-            kept.append(unit)
+    marked, seen = [], set()
+    for whole, line in lines(text):
+        line_again = whole != 0 and (whole in elsewhere or whole in seen)
+        seen.add(whole)
+        for unit, digest, words in line:
+            marked.append((unit, words, not words or digest in elsewhere or digest in seen, line_again))
             seen.add(digest)
-        else:
-            if not run:
-                start, run_words = at, 0
-            run.append(unit)
-            run_words += words
-        at += len(unit)
-    close(at)
+
+    kept, removed, at = [], [], 0
+    for again, run in groupby(marked, key=lambda unit: unit[2]):
+        run = list(run)
+        long = again and sum(words for _, words, _, _ in run) >= min_words
+        for unit, _, _, line_again in run:
+            end = at + len(unit)
+            if not (long or line_again):
+                kept.append(unit)
+            elif removed and removed[-1]["end"] == at:
+                removed[-1]["end"] = end
+            else:
+                removed.append({"start": at, "end": end})
+            at = end
     return "".join(kept), removed
 
 
@@ -71,7 +96,7 @@ def remove_repeated_passages(
         for batch in batches:
             ids, found, again = [], [], []
             for doc, text in zip(batch["id"].to_pylist(), batch["text"]):
-                own = np.fromiter((d for _, d, n in units(text.as_py()) if n), np.int64)
+                own = np.fromiter(digests_of(text.as_py()), np.int64)
                 own, times = np.unique(own, return_counts=True)
                 ids.append(np.full(len(own), doc))
                 found.append(own)
