@@ -23,9 +23,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    extra = ngram_join(docs).where("doc_id != class_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates: the one with the smallest id, a null one coming last.
+
+    Rows with the same id are documents of their own unless their texts are equal too.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    ids = keyed.select("_key", "doc_id").distinct()
+    rank = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_key")
+    first = ngram_join(keyed, "_key").join(ids, "_key").groupBy("class_id").agg(F.min(rank)["_key"].alias("_key"))
+    return keyed.dropDuplicates(["_key"]).join(first, "_key", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
