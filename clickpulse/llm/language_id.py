@@ -105,9 +105,13 @@ class ByteNetwork:
 
 
 def train_language_id(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> ByteNetwork:
-    """Fit the network to a bounded sample, as many texts of each language as there are, up to TRAIN_TEXTS."""
+    """Fit the network to a bounded sample, as many texts of each language as there are, up to TRAIN_TEXTS.
+
+    Copies of a text count once: they neither fill the sample nor thin out the language's other texts.
+    """
     known = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    texts = known.select("lang", F.xxhash64("text")).distinct()
+    sizes = {r["lang"]: r["count"] for r in texts.groupBy("lang").count().collect()}
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, TRAIN_TEXTS / n))]) if sizes else None
     sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000) if sizes else known
 
@@ -122,7 +126,7 @@ def train_language_id(docs: DataFrame, text_col: str = "text", lang_col: str = "
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found), (pa.string(), pa.binary()))], ["lang", "window"])
 
-    rows = sorted(tuple(r) for r in sample.mapInArrow(pick, _SCHEMA).collect())
+    rows = sorted(tuple(r) for r in sample.mapInArrow(pick, _SCHEMA).distinct().collect())
     labels = sorted({lang for lang, _ in rows})
     network = ByteNetwork(labels or [UNKNOWN])
     if rows:
