@@ -9,8 +9,7 @@ A null text or one without letters is ``und``, with score 0. Labels that are
 null are not learned.
 """
 
-import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +22,15 @@ WIDTHS, FILTERS = (2, 3, 4), 16
 TRAIN_TEXTS, TRAIN_WINDOWS = 700, 4
 EPOCHS, BATCH, RATE = 8, 64, 0.01
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+# Windows that are judged at once, of one text or of many.
+WINDOWS_AT_ONCE = 4096
 _SCHEMA = "lang string, window binary"
 
 
+def has_letter(text: str | None) -> bool:
+    return bool(text) and any(map(str.isalpha, text))
+
+
 def windows(text: str) -> np.ndarray:
     """The whole text's bytes in rows of WINDOW; the last one is filled up with spaces."""
     octets = np.frombuffer(text.lower().encode(), np.uint8)
@@ -96,12 +100,30 @@ class ByteNetwork:
                     v += 0.001 * (g * g - v)
                     w -= RATE * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        if not text or not _LETTER.search(text):
-            return UNKNOWN, 0.0
-        chance = self.probabilities(windows(text)).mean(axis=0)
-        best = int(chance.argmax())
-        return self.labels[best], min(1.0, float(chance[best]))
+    def predict(self, texts: Iterable[str | None]) -> Iterator[tuple[str, float]]:
+        """(language, score) of each text; the windows of many texts go through the network together."""
+        held: list[np.ndarray | None] = []
+        count = 0
+        for text in texts:
+            held.append(windows(text) if has_letter(text) else None)
+            count += 1 if held[-1] is None else len(held[-1])
+            if count >= WINDOWS_AT_ONCE:
+                yield from self._judge(held)
+                held, count = [], 0
+        yield from self._judge(held)
+
+    def _judge(self, held: list[np.ndarray | None]) -> Iterator[tuple[str, float]]:
+        known = [rows for rows in held if rows is not None]
+        if known:
+            ends = np.cumsum([0, *map(len, known)])
+            chance = np.add.reduceat(self.probabilities(np.concatenate(known)), ends[:-1], axis=0) / np.diff(ends)[:, None]
+            found = iter(zip(chance.argmax(axis=1), chance.max(axis=1)))
+        for rows in held:
+            if rows is None:
+                yield UNKNOWN, 0.0
+            else:
+                best, score = next(found)
+                yield self.labels[best], min(1.0, float(score))
 
 
 def train_language_id(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> ByteNetwork:
@@ -119,7 +141,7 @@ def train_language_id(docs: DataFrame, text_col: str = "text", lang_col: str = "
         for batch in batches:
             found = []
             for text, lang in zip(batch["text"].to_pylist(), batch["lang"].to_pylist()):
-                if _LETTER.search(text):
+                if has_letter(text):
                     rows = windows(text)
                     for i in np.unique(np.linspace(0, len(rows) - 1, TRAIN_WINDOWS).astype(int)):
                         found.append((lang, rows[i].tobytes()))
@@ -141,7 +163,7 @@ def identify_languages(docs: DataFrame, network: ByteNetwork, text_col: str = "t
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [network.predict(text.as_py()) for text in batch[place]]
+            found = list(network.predict(text.as_py() for text in batch[place]))
             added = [pa.array([lang for lang, _ in found], pa.string()), pa.array([score for _, score in found], pa.float64())]
             yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*batch.schema.names, "lang_pred", "score"])
 

@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.llm.cap_filters import near_duplicate_vectors
+from clickpulse.llm.centroids import cluster_vectors
 from clickpulse.llm.decontaminate import find_test_items
 from clickpulse.llm.hash_ring import assign_shards
+from clickpulse.llm.html_text import extract_text
 from clickpulse.llm.language_id import held_out, identify_languages, train_language_id
 from clickpulse.llm.ngram_join import ngram_join
 from clickpulse.llm.packing import pack_documents
 from clickpulse.llm.paragraph_dedup import remove_repeated_passages
 from clickpulse.llm.secret_scan import scan_secrets
+from clickpulse.llm.source_audit import audit_sources
 from clickpulse.llm.storage import shared_path
 from clickpulse.llm.token_store import token_store_digests, write_token_store
 from clickpulse.llm.tokens import tokenizer_file
@@ -91,3 +94,20 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's near-duplicate class and number of partners, at a word 5-gram similarity of 0.8."""
     return ngram_join(_table(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's cluster, its distance from the centroid, and how tight the clusters are."""
+    found = cluster_vectors(_table(spark, folder, "embeddings"), clusters=16, rounds=3, size=64, scale=64)
+    digest = F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest)
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words most."""
+    return audit_sources(_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))

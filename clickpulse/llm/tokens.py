@@ -30,7 +30,6 @@ class PieceEncoder(dict):
     def __init__(self, path: str, limit: int = 700_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.limit = limit
 
     def _ids(self, text: str) -> bytes:
