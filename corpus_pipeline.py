@@ -16,18 +16,33 @@ from clickpulse.llm.storage import stored
 from clickpulse.llm.tokens import tokenizer_file
 
 
+# A text for which the network gives no language this probability is in none of them.
+LEAST_LANGUAGE_SCORE = 0.4
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language; those without letters go. A missing label is filled in."""
-    judged = identify_languages(docs, train_language_id(docs)).where(F.col("lang_pred") != UNKNOWN)
+    """Documents in a language that the corpus is labelled with; a missing label is filled in.
+
+    Rejected are texts without letters and those that the network, trained on
+    the labelled documents, can't place: its best language stays below
+    LEAST_LANGUAGE_SCORE. A label that differs from its choice is no reason.
+    """
+    judged = identify_languages(docs, train_language_id(docs))
+    judged = judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
     return judged.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """docs with a key for each id and text, since ids may be null or repeat."""
+    return docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id, a null one coming last.
 
     Rows with the same id are documents of their own unless their texts are equal too.
     """
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    keyed = _keyed(docs)
     ids = keyed.select("_key", "doc_id").distinct()
     rank = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_key")
     first = ngram_join(keyed, "_key").join(ids, "_key").groupBy("class_id").agg(F.min(rank)["_key"].alias("_key"))
@@ -35,10 +50,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
+    """Documents that contain no benchmark item; each row is judged by its own text, whatever its id."""
     items = spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet")
-    found = find_test_items(docs, items).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    keyed = _keyed(docs)
+    found = find_test_items(keyed, items, id_col="_key").select("_key").distinct()
+    return keyed.join(found, "_key", "left_anti").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
