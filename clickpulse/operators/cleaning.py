@@ -8,7 +8,7 @@ event_id and split crosses the shuffle. A window with row_number would move
 every full row and sort it instead.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.functions import norm, parse_event_time
@@ -63,14 +63,19 @@ def _tie_break() -> list:
     return cols
 
 
-def keep_earliest(rows: DataFrame) -> DataFrame:
-    """One row per event_id by the Silver rule; input and output have Silver columns.
+def silver_rank() -> Column:
+    """What ranks rows of one event_id; the smallest is the event.
 
     Rows still tied after (event_time, ingested_at, source_file) are copies
     that differ only in content; the tie goes to filled values before NULLs,
     column by column, so a copy with a blanked field never wins.
     """
-    winner = F.min(F.struct("event_time", "ingested_at", "source_file", *_tie_break())).alias("w")
+    return F.struct("event_time", "ingested_at", "source_file", *_tie_break())
+
+
+def keep_earliest(rows: DataFrame) -> DataFrame:
+    """One row per event_id by the Silver rule; input and output have Silver columns."""
+    winner = F.min(silver_rank()).alias("w")
     return rows.groupBy("event_id").agg(winner).select("event_id", *[f"w.{c}" for c in SILVER_COLUMNS[1:]])
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickpulse.functions import month_start, ratio_pct, round_half_up
+from clickpulse.functions import month_start, pct_of, round_half_up
 from clickpulse.operators.sessions import ACTION
 
 
@@ -29,7 +29,7 @@ def session_paths(ev: DataFrame, gap_minutes: int = 90) -> DataFrame:
     counts = pairs.groupBy(F.col("event.step").alias("from_step"), F.when(same_session, F.col("next.step")).alias("to_step"))
     counts = counts.agg(F.count("*").alias("transitions"))
     total = F.sum("transitions").over(Window.partitionBy("from_step"))
-    return counts.withColumn("share_pct", round_half_up(ratio_pct("transitions", total), 2))
+    return counts.withColumn("share_pct", round_half_up(pct_of("transitions", total), 2))
 
 
 def retention_change_by_segment(ev: DataFrame, changed_at: str) -> DataFrame:

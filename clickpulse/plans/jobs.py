@@ -7,6 +7,9 @@ Metric jobs derive clean events from the raw clickstream and write nothing.
 The operators they call also take a stored Silver table.
 """
 
+from functools import reduce
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,15 +18,17 @@ from clickpulse.operators import (
     behavior,
     cleaning,
     diagnostics,
+    features,
+    incidents,
     paths,
     profiling,
     reliability,
     retention,
     sessions,
 )
-from clickpulse.plans.merge import silver_table
-from clickpulse.plans.store import new_version, register, write_version
+from clickpulse.plans.store import latest_version, register, write_version
 from clickpulse.sources import (
+    SILVER_COLUMNS,
     ensure_checkpoint_dir,
     lake_path,
     read_clickstream,
@@ -337,6 +342,26 @@ def release_failure_shift(spark: SparkSession, src: str) -> DataFrame:
     return diagnostics.release_failure_shift(clean(spark, src), read_releases(spark, src), 28)
 
 
+def incident_impact_report(spark: SparkSession, src: str) -> DataFrame:
+    """Each 2FA incident's suspected release, and the users it hit, recovered and lost."""
+    ev, releases = clean(spark, src), read_releases(spark, src)
+    limit = diagnostics.kpi_target(read_kpi_targets(spark, src), FAILURE_KPI)
+    found = diagnostics.incident_windows(reliability.weekly_failure_rate(ev), limit)
+    return incidents.incident_impact(ev, found, releases, diagnostics.release_failure_shift(ev, releases, 28))
+
+
+def first_month_feature_lift(spark: SparkSession, src: str) -> DataFrame:
+    return features.first_month_feature_lift(clean(spark, src))
+
+
+def weekly_feature_retention(spark: SparkSession, src: str) -> DataFrame:
+    return features.weekly_feature_retention(clean(spark, src))
+
+
+def feature_switches(spark: SparkSession, src: str) -> DataFrame:
+    return features.feature_switches(clean(spark, src))
+
+
 def session_paths(spark: SparkSession, src: str) -> DataFrame:
     return paths.session_paths(clean(spark, src), SESSION_GAP_MINUTES)
 
@@ -354,13 +379,11 @@ def quarantine_path(spark: SparkSession, src: str) -> str:
 
 
 def ingest_bronze_to_silver(spark: SparkSession, src: str) -> DataFrame:
-    """Write Silver (filed by event date) and the quarantine table; return Silver."""
-    silver = silver_table(lake_path(spark, src, "silver", "clickstream"))
-    silver.write(spark, silver.next_batch(spark), clean(spark, src))
+    """Write Silver (partitioned by event date) and the quarantine table; return Silver."""
+    ev = clean(spark, src).withColumn("event_date", F.to_date("event_time")).repartitionByRange("event_date", "event_id")
+    path = write_version(ev, lake_path(spark, src, "silver", "clickstream"), "event_date")
     quarantined_events(spark, src)
-    stored = silver.read(spark)
-    stored.createOrReplaceTempView("silver_events")
-    return stored
+    return spark.read.parquet(path).select(*SILVER_COLUMNS)
 
 
 def quarantined_events(spark: SparkSession, src: str) -> DataFrame:
@@ -369,24 +392,61 @@ def quarantined_events(spark: SparkSession, src: str) -> DataFrame:
     return register(spark, "quarantined_events", path)
 
 
+# The Gold tables, each from clean events.
 GOLD_TABLES = {
-    "cohort_retention": cohort_retention,
-    "dau_mau_stickiness": dau_mau_stickiness,
-    "weekly_2fa_failure_rate": weekly_2fa_failure_rate,
-    "tier_cohort_retention": tier_cohort_retention,
+    "cohort_retention": retention.cohort_retention,
+    "dau_mau_stickiness": activity.stickiness,
+    "weekly_2fa_failure_rate": reliability.weekly_failure_rate,
+    "tier_cohort_retention": retention.segment_retention,
 }
 
 
+def _gold_path(spark: SparkSession, src: str, name: str) -> str:
+    return lake_path(spark, src, "gold", name)
+
+
 def materialize_gold_tables(spark: SparkSession, src: str) -> DataFrame:
-    """Store the four Gold tables, register them, and report their row counts."""
+    """Store the four Gold tables, name them in the catalog, and report their row counts.
+
+    The log is cleaned once; all four read the stored clean events.
+    """
+    ensure_checkpoint_dir(spark)
+    ev = clean(spark, src).select("user_id", "event_time", "event_type", "plan_tier").checkpoint()
     counts = []
-    for name, job in GOLD_TABLES.items():
-        path = write_version(job(spark, src), lake_path(spark, src, "gold", name))
-        counts.append(register(spark, name, path).select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    for name, table in GOLD_TABLES.items():
+        stored = register(spark, name, write_version(table(ev), _gold_path(spark, src, name)))
+        counts.append(stored.select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")))
+    return reduce(DataFrame.unionByName, counts)
+
+
+def name_gold_tables(spark: SparkSession, src: str) -> list[str]:
+    """Name the Gold tables that an earlier application stored; returns the names found."""
+    found = {name: latest_version(spark, _gold_path(spark, src, name)) for name in GOLD_TABLES}
+    return [name for name, path in found.items() if path and register(spark, name, path)]
+
+
+# Of each Gold table: the period of a row, and its value.
+_GOLD_COLUMNS = {
+    "cohort_retention": ("cohort_month", "retained_users"),
+    "dau_mau_stickiness": ("event_date", "stickiness_pct"),
+    "weekly_2fa_failure_rate": ("week_start", "two_fa_failure_rate_pct"),
+    "tier_cohort_retention": ("cohort_month", "retention_pct"),
+}
+
+
+def publish_gold_catalog(spark: SparkSession, src: str) -> DataFrame:
+    """Store the Gold tables under lasting names, and return what a later session reads from them by name."""
+    materialize_gold_tables(spark, src)
+    later = spark.newSession()
+    rows = []
+    for name, (period, value) in _GOLD_COLUMNS.items():
+        table = later.table(name)
+        own = lambda column, kind: (F.col(column) if column in table.columns else F.lit(None)).cast(kind).alias(column)
+        rows.append(table.select(
+            F.lit(name).alias("table_name"), F.col(period).alias("period"), own("plan_tier", "string"), own("months_since_signup", "long"),
+            F.col(value).cast("double").alias("value"),
+        ))
+    return reduce(DataFrame.unionByName, rows)
 
 
 EXPORT_COLUMNS = ["event_id", "user_id", "event_time", "event_type", "feature_name", "platform", "plan_tier"]
@@ -396,7 +456,7 @@ def export_events_csv(spark: SparkSession, src: str) -> DataFrame:
     """Write clean events as a CSV folder with headers and read it back with the declared schema."""
     from clickpulse.sources.csv import read_events_csv, write_events_csv
 
-    path = new_version(lake_path(spark, src, "exports", "clean_events_csv"))
+    path = lake_path(spark, src, "exports", f"clean_events_csv-{uuid4().hex}")
     write_events_csv(clean(spark, src).select(*EXPORT_COLUMNS), path)
     return read_events_csv(spark, path)
 
@@ -409,8 +469,8 @@ def ordered_event_log(spark: SparkSession, src: str) -> DataFrame:
     ev = clean(spark, src).select("event_id", "user_id", "event_time", "event_type")
     numbered = number_in_order(ev, ["event_time", "event_id"])
     log = numbered.select("seq", "event_id", "user_id", "event_time", "event_type")
-    path = write_version(log, lake_path(spark, src, "exports", "ordered_event_log"))
-    return register(spark, "ordered_event_log", path).orderBy("seq")
+    register(spark, "ordered_event_log", write_version(log, lake_path(spark, src, "exports", "ordered_event_log")))
+    return log  # in order as it is; files may be read in any order
 
 
 # ---- learned and written outputs ---------------------------------------------------------

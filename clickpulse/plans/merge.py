@@ -1,72 +1,95 @@
 """Upserts of landed events into Silver and of signups into the user dimension.
 
-A merge finds the rows that Silver holds for the event ids of a batch, picks
-the winner per event id by the Silver rule, and stores the days that change.
-Merging the same rows again changes nothing.
+Silver keeps what each batch changed: events added, and earlier ones that a
+better row for the same event_id replaced. Merging the same rows again
+changes nothing.
 """
 
-import datetime as dt
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from clickpulse.operators.behavior import SIGNUP, user_dimension
-from clickpulse.operators.cleaning import keep_earliest
-from clickpulse.plans.batches import DayTable
-from clickpulse.sources import SILVER_COLUMNS, ensure_checkpoint_dir
-
-_TYPES = {"event_id": T.LongType(), "user_id": T.LongType(), "event_time": T.TimestampNTZType(), "ingested_at": T.TimestampNTZType()}
-SILVER_SCHEMA = T.StructType([T.StructField(c, _TYPES.get(c, T.StringType())) for c in SILVER_COLUMNS])
-DIMENSION_SCHEMA = "user_id long, first_signup_time timestamp_ntz, signup_month date, signup_tier string, signup_count long"
-
-
-def silver_table(path: str) -> DayTable:
-    return DayTable(path, SILVER_SCHEMA, "event_time")
+from clickpulse.operators.cleaning import keep_earliest, silver_rank
+from clickpulse.plans.store import current, difference, read_batches, write_batch
+from clickpulse.sources import SILVER_COLUMNS
 
+SILVER_SCHEMA = (
+    "event_id long, user_id long, event_time timestamp_ntz, event_type string, feature_name string, "
+    "platform string, plan_tier string, ingested_at timestamp_ntz, source_file string"
+)
+_CHANGES = f"{SILVER_SCHEMA}, change int, landed_at timestamp_ntz, landed_in string"
+_DIMENSION = "user_id long, first_signup_time timestamp_ntz, signup_month date, signup_tier string, signup_count long"
 
-def dimension_table(path: str) -> DayTable:
-    return DayTable(path, T.StructType.fromDDL(DIMENSION_SCHEMA), "first_signup_time", by_month=True)
 
+def _bit(bitmap: str, position: str) -> Column:
+    """Whether a bitmap made by bitmap_construct_agg has this bit."""
+    octet = F.conv(F.hex(F.expr(f"substring({bitmap}, cast({position} div 8 as int) + 1, 1)")), 16, 10).cast("int")
+    return octet.bitwiseAND(F.expr(f"shiftleft(1, cast({position} % 8 as int))")) != 0
 
-class SilverChange(NamedTuple):
-    """What a merge changed: the days, the winner rows added, and the rows they replaced."""
 
-    days: set[dt.date]
-    inserted: DataFrame
-    removed: DataFrame
+class Silver:
+    """The Silver table of a lake, as changes by batch, with a bitmap of the event ids that each batch added.
 
-
-def merge_into_silver(spark: SparkSession, silver: DayTable, rows: DataFrame, batch: int | None = None) -> SilverChange:
-    """Upsert usable rows (Silver columns, any number per event id) as this batch, or as the next one.
-
-    Over the whole history only event ids are read; full rows are read for
-    the days that hold an id of the batch.
+    Ids are looked up in the bitmaps, which take one bit for each id where
+    ids are numbered densely. Only batches that hold an id again are read.
     """
-    ensure_checkpoint_dir(spark)
-    batch = silver.next_batch(spark) if batch is None else batch
-    incoming = keep_earliest(rows.select(*SILVER_COLUMNS)).checkpoint()
-    ids = incoming.select("event_id")
-    held_on = silver.days(silver.read(spark, batch).join(ids, "event_id", "left_semi"))
-    held = silver.read(spark, batch, held_on).join(ids, "event_id", "left_semi").select(*SILVER_COLUMNS)
-    winners = keep_earliest(held.union(incoming))
-    inserted = winners.subtract(held).checkpoint()
-    removed = held.join(inserted.select("event_id"), "event_id", "left_semi").select(*SILVER_COLUMNS).checkpoint()
-    days = silver.replace(spark, batch, removed, ["event_id"], inserted)
-    return SilverChange(days, inserted, removed)
-
-
-def merge_user_dimension(spark: SparkSession, dimension: DayTable, change: SilverChange, silver: DayTable, batch: int | None = None) -> None:
-    """Bring the dimension up to date with a change of Silver.
-
-    Users who gained or lost a signup are worked out anew from all of their
-    signups in Silver, so a replaced event leaves no trace.
-    """
-    ensure_checkpoint_dir(spark)
-    batch = dimension.next_batch(spark) if batch is None else batch
-    signups = change.inserted.union(change.removed).where(F.col("event_type") == SIGNUP)
-    users = signups.select("user_id").distinct().checkpoint()
-    theirs = silver.read(spark).where(F.col("event_type") == SIGNUP).join(users, "user_id", "left_semi")
-    gone = dimension.read(spark, batch).join(users, "user_id", "left_semi").checkpoint()
-    dimension.replace(spark, batch, gone, ["user_id"], user_dimension(theirs).checkpoint())
+
+    def __init__(self, path: str):
+        self.events, self.ids = f"{path}/events", f"{path}/ids"
+
+    def changes(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        return read_batches(spark, self.events, _CHANGES, before)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The clean events: of all that were added, the best for each event_id."""
+        return keep_earliest(self.changes(spark).where("change = 1"))
+
+    def _held(self, spark: SparkSession, incoming: DataFrame, batch: int) -> DataFrame:
+        """Events that earlier batches added under the ids of incoming."""
+        known = read_batches(spark, self.ids, "id_range long, ids binary", batch)
+        place = [F.bitmap_bucket_number("event_id").alias("id_range"), F.bitmap_bit_position("event_id").alias("position")]
+        merged = known.groupBy("id_range").agg(F.bitmap_or_agg("ids").alias("ids"))
+        again = incoming.select("event_id", *place).join(merged, "id_range").where(_bit("ids", "position")).drop("ids").checkpoint()
+        batches = [r[0] for r in known.join(again, "id_range").where(_bit("ids", "position")).select("batch_id").distinct().collect()]
+        added = self.changes(spark).where(F.col("batch_id").isin(batches) & (F.col("change") == 1))
+        return added.join(again, "event_id", "left_semi").select(*SILVER_COLUMNS)
+
+    def merge(self, spark: SparkSession, rows: DataFrame, batch: int) -> DataFrame:
+        """Upsert usable rows (any number for each event_id) as this batch; returns what changed.
+
+        landed_at and landed_in tell when and in which file the row landed
+        that made the change.
+        """
+        incoming = keep_earliest(rows.select(*SILVER_COLUMNS)).checkpoint()
+        held = self._held(spark, incoming, batch).withColumn("held", F.lit(True))
+        both = held.unionByName(incoming.withColumn("held", F.lit(False)))
+        best = both.groupBy("event_id").agg(F.min(F.when(F.col("held"), silver_rank())).alias("old"), F.min(silver_rank()).alias("new"))
+        change = lambda row, by: F.struct(F.col(row).alias("row"), F.lit(by).alias("change"))
+        best = best.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+            "event_id", F.col("new.ingested_at").alias("landed_at"), F.col("new.source_file").alias("landed_in"),
+            F.explode(F.array(change("new", 1), change("old", -1))).alias("c"),
+        )
+        best = best.where("c.row is not null")
+        write_batch(best.select("event_id", *[f"c.row.{c}" for c in SILVER_COLUMNS[1:]], "c.change", "landed_at", "landed_in"), self.events, batch)
+        changed = self.changes(spark).where(F.col("batch_id") == batch)
+        ids = changed.where("change = 1").groupBy(F.bitmap_bucket_number("event_id").alias("id_range"))
+        write_batch(ids.agg(F.bitmap_construct_agg(F.bitmap_bit_position("event_id")).alias("ids")), self.ids, batch)
+        return changed
+
+
+class UserDimension:
+    """The user dimension of a lake, as changes by batch."""
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        columns = [c.split()[0] for c in _DIMENSION.split(", ")]
+        return current(read_batches(spark, self.path, f"{_DIMENSION}, change int", before), columns)
+
+    def __call__(self, spark: SparkSession, batch: int, changed: DataFrame, silver: Silver) -> None:
+        """Work out the users anew who gained or lost a signup, from all of their signups."""
+        users = changed.where(F.col("event_type") == SIGNUP).select("user_id").distinct()
+        signups = silver.changes(spark).where((F.col("event_type") == SIGNUP) & (F.col("batch_id") <= batch)).join(users, "user_id", "left_semi")
+        old = self.read(spark, batch).join(users, "user_id", "left_semi")
+        write_batch(difference(old, user_dimension(current(signups, SILVER_COLUMNS))), self.path, batch)

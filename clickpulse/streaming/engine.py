@@ -1,28 +1,23 @@
-"""Micro-batch engine: landed files -> Silver, with exact per-batch changes.
+"""Micro-batch engine: landed files -> Silver, with what each batch changes.
 
 The file source reads each landed file once and records progress in the
 checkpoint, so a restart resumes after the last committed micro-batch. In
-foreachBatch every micro-batch is (1) quarantined rows written under their
-batch id, (2) usable rows merged into Silver by the Silver rule, and (3) the
-exact change (rows added, rows they replaced, days touched) handed to the
-refresh functions. All of them store versions numbered by batch, so a batch
-that runs again after a stop gives the same tables. Nothing is dropped for
-lateness: a row that lands weeks late still updates every affected result.
+foreachBatch every micro-batch stores its quarantined rows, merges usable
+rows into Silver by the Silver rule, and hands what changed to the refresh
+functions. All of them store rows under the batch's number and replace them
+if the batch runs again, so a stop at any point changes no result. Nothing is
+dropped for lateness: a row that lands weeks late still updates every
+affected result.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickpulse.operators.cleaning import RAW_COLUMNS, quarantined_rows, usable_rows
-from clickpulse.plans.batches import DayTable
-from clickpulse.plans.merge import SilverChange, merge_into_silver, silver_table
-from clickpulse.plans.store import path_exists
+from clickpulse.plans.merge import Silver
+from clickpulse.plans.store import read_batches, write_batch
 from clickpulse.sources import CLICKSTREAM_SCHEMA, ensure_checkpoint_dir
 from clickpulse.sources.csv import READ_OPTIONS
-
-Refresh = Callable[[SparkSession, int, SilverChange, DayTable], None]
+from clickpulse.streaming.refresh import Refresh
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1, file_format: str = "parquet") -> DataFrame:
@@ -45,21 +40,15 @@ def run_silver_stream(
 ) -> None:
     """Run the ingest stream; with available_now it stops once all landed files are processed."""
     ensure_checkpoint_dir(spark)
-    silver = silver_table(f"{lake_dir}/silver")
+    silver = Silver(f"{lake_dir}/silver")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        quarantined = quarantined_rows(batch).withColumn("batch_id", F.lit(batch_id))
-        (
-            quarantined.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(f"{lake_dir}/quarantine")
-        )
-        change = merge_into_silver(spark, silver, usable_rows(batch), batch_id)
+        write_batch(quarantined_rows(batch), f"{lake_dir}/quarantine", batch_id)
+        changed = silver.merge(spark, usable_rows(batch), batch_id)
         batch.unpersist()
         for refresh in refreshers or []:
-            refresh(spark, batch_id, change, silver)
+            refresh(spark, batch_id, changed, silver)
 
     writer = landing_stream(spark, landing_dir, files_per_trigger, file_format).writeStream.foreachBatch(process)
     writer = writer.option("checkpointLocation", checkpoint_dir)
@@ -70,8 +59,5 @@ def run_silver_stream(
 
 
 def read_quarantine(spark: SparkSession, lake_dir: str) -> DataFrame:
-    path = f"{lake_dir}/quarantine"
     schema = f"{CLICKSTREAM_SCHEMA.toDDL()}, reason string"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*RAW_COLUMNS, "reason")
+    return read_batches(spark, f"{lake_dir}/quarantine", schema).select(*RAW_COLUMNS, "reason")

@@ -1,34 +1,32 @@
 """Refresh functions run after each micro-batch's Silver merge.
 
-Each keeps one result table exact for all clean events seen so far. A batch
-starts from the version that the one before it left: weekly 2FA counts add
-the batch's new rows and take off replaced ones; distinct users are counted
-again for the days the batch touched; sessions are built again where an
-event was added or replaced.
+Each keeps one result exact for all clean events seen so far. From the events
+that a batch added and took back it works out what changes in the result, and
+stores that difference under the batch's number. Readers add the differences
+up. A batch that runs again starts from the batches before it and replaces
+its own difference, so nothing is lost or counted twice.
 """
 
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from clickpulse.functions import event_date, ratio_pct, round_half_up, week_start
-from clickpulse.operators import activity, retention
+from clickpulse.functions import event_date, month_offset, pct_of, ratio_pct, round_half_up, week_start
+from clickpulse.operators.behavior import SIGNUP
 from clickpulse.operators.reliability import FAILED, PASSED
 from clickpulse.operators.sessions import session_table, sessionize
-from clickpulse.plans.batches import BatchTable, DayTable
-from clickpulse.plans.merge import SilverChange
+from clickpulse.plans.merge import Silver
+from clickpulse.plans.store import current, difference, read_batches, write_batch
+from clickpulse.sources import SILVER_COLUMNS
 
 _COUNTS = ["challenges_issued", "challenges_failed", "events"]
+_WEEKS = "week_start date, challenges_issued long, challenges_failed long, events long"
 
 
-def _weekly_counts(events: DataFrame, sign: int) -> DataFrame:
-    return events.groupBy(week_start("event_time").alias("week_start")).agg(
-        (F.count_if(F.col("event_type") == PASSED) * sign).alias("challenges_issued"),
-        (F.count_if(F.col("event_type") == FAILED) * sign).alias("challenges_failed"),
-        (F.count("*") * sign).alias("events"),
-    )
+def _signed(condition: Column) -> Column:
+    """Events that meet a condition: added less taken back."""
+    return F.coalesce(F.sum(F.when(condition, F.col("change"))), F.lit(0)).cast("long")
 
 
 def _rate(passed: Column, failed: Column) -> Column:
@@ -39,160 +37,236 @@ class WeeklyFailureRate:
     """Weekly 2FA table (weeks with any clean event)."""
 
     def __init__(self, path: str):
-        self.table = BatchTable(path)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        rate = _rate(F.col("challenges_issued"), F.col("challenges_failed"))
-        return self.table.read(spark).select("week_start", *_COUNTS[:2], rate.alias("two_fa_failure_rate_pct"))
-
-    def __call__(self, spark: SparkSession, batch: int, change: SilverChange, silver: DayTable) -> None:
-        parts = [self.table.read(spark, batch), _weekly_counts(change.inserted, 1), _weekly_counts(change.removed, -1)]
-        counts = reduce(DataFrame.unionByName, [p for p in parts if p is not None])
-        counts = counts.groupBy("week_start").agg(*[F.sum(c).alias(c) for c in _COUNTS])
-        self.table.write(counts.where("events > 0"), batch)
-
+        self.path = path
 
-class DailyActiveUsers:
-    """Exact DAU per (date, tier)."""
-
-    def __init__(self, path: str):
-        self.table = BatchTable(path)
+    def counts(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        return read_batches(spark, self.path, _WEEKS, before).groupBy("week_start").agg(*[F.sum(c).alias(c) for c in _COUNTS])
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.table.read(spark).select("event_date", "plan_tier", "dau")
+        rate = _rate(F.col("challenges_issued"), F.col("challenges_failed"))
+        return self.counts(spark).where("events > 0").select("week_start", *_COUNTS[:2], rate.alias("two_fa_failure_rate_pct"))
 
-    def __call__(self, spark: SparkSession, batch: int, change: SilverChange, silver: DayTable) -> None:
-        touched = silver.read(spark, days=change.days).where("plan_tier is not null")
-        counts = touched.groupBy(event_date("event_time").alias("event_date"), "plan_tier").agg(F.count_distinct("user_id").alias("dau"))
-        old = self.table.read(spark, batch)
-        if old is not None:
-            counts = counts.unionByName(old.where(~F.col("event_date").isin(list(change.days))))
-        self.table.write(counts, batch)
+    def __call__(self, spark: SparkSession, batch: int, changed: DataFrame, silver: Silver) -> None:
+        kind = F.col("event_type")
+        weeks = changed.groupBy(week_start("event_time").alias("week_start")).agg(
+            _signed(kind == PASSED).alias("challenges_issued"), _signed(kind == FAILED).alias("challenges_failed"), _signed(F.lit(True)).alias("events")
+        )
+        write_batch(weeks, self.path, batch)
 
 
 class IncidentAlerts:
-    """First moment (ingested_at) each week's 2FA failure rate reached the limit.
+    """First moment each week's 2FA failure rate reached the limit, in landing order.
 
-    Within a batch, added 2FA rows are replayed in landing order on top of
-    the week's counts before the batch; the first row after which the rate
-    is at or above the limit raises the alert. A raised alert stays.
+    A row that replaces an earlier one for its event counts from when it
+    landed, also in the week that loses the event. An alert stays, and is
+    never repeated.
     """
 
     def __init__(self, path: str, weekly: WeeklyFailureRate, limit_pct: float):
-        self.table = BatchTable(path)
+        self.path = path
         self.weekly = weekly
         self.limit = float(limit_pct)
 
-    def __call__(self, spark: SparkSession, batch: int, change: SilverChange, silver: DayTable) -> None:
-        parts = [self.weekly.table.read(spark, batch), _weekly_counts(change.removed, -1)]
-        base = reduce(DataFrame.unionByName, [p for p in parts if p is not None])
-        base = base.groupBy("week_start").agg(F.sum("challenges_issued").alias("p0"), F.sum("challenges_failed").alias("f0"))
-        adds = change.inserted.where(F.col("event_type").isin(PASSED, FAILED)).select(
-            week_start("event_time").alias("week_start"), F.date_trunc("minute", "ingested_at").alias("minute"),
-            "ingested_at", "source_file", "event_id",
-            (F.col("event_type") == PASSED).cast("long").alias("p"), (F.col("event_type") == FAILED).cast("long").alias("f"),
+    def _alerts(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        return read_batches(spark, self.path, "week_start date, first_alert_at timestamp_ntz", before).drop("batch_id")
+
+    def __call__(self, spark: SparkSession, batch: int, changed: DataFrame, silver: Silver) -> None:
+        base = self.weekly.counts(spark, batch).select("week_start", F.col("challenges_issued").alias("p0"), F.col("challenges_failed").alias("f0"))
+        # An event that stays in its week with the same outcome changes nothing there.
+        steps = changed.where(F.col("event_type").isin(PASSED, FAILED)).groupBy(
+            week_start("event_time").alias("week_start"), F.date_trunc("minute", "landed_at").alias("minute"), "landed_at", "landed_in", "event_id"
         )
+        steps = steps.agg(_signed(F.col("event_type") == PASSED).alias("p"), _signed(F.col("event_type") == FAILED).alias("f"))
         # Counts before each minute first, so that no task has to sort all rows of a week.
         earlier = Window.partitionBy("week_start").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-        minutes = adds.groupBy("week_start", "minute").agg(F.sum("p").alias("mp"), F.sum("f").alias("mf")).join(base, "week_start", "left")
+        minutes = steps.groupBy("week_start", "minute").agg(F.sum("p").alias("mp"), F.sum("f").alias("mf")).join(base, "week_start", "left")
         total = lambda start, part: F.coalesce(start, F.lit(0)) + F.coalesce(F.sum(part).over(earlier), F.lit(0))
         minutes = minutes.select("week_start", "minute", total("p0", "mp").alias("p0"), total("f0", "mf").alias("f0"))
-        order = Window.partitionBy("week_start", "minute").orderBy("ingested_at", "source_file", "event_id")
+        order = Window.partitionBy("week_start", "minute").orderBy("landed_at", "landed_in", "event_id")
         order = order.rowsBetween(Window.unboundedPreceding, 0)
-        same = adds["week_start"].eqNullSafe(minutes["week_start"]) & adds["minute"].eqNullSafe(minutes["minute"])
-        rows = adds.join(minutes, same).select(adds["*"], "p0", "f0")
         rate = _rate(F.col("p0") + F.sum("p").over(order), F.col("f0") + F.sum("f").over(order))
-        alerts = rows.withColumn("rate", rate).where(F.col("rate") >= self.limit)
-        alerts = alerts.groupBy("week_start").agg(F.min("ingested_at").alias("first_alert_at"))
-        old = self.table.read(spark, batch)
-        if old is not None:
-            alerts = old.unionByName(alerts.join(old, "week_start", "left_anti"))
-        self.table.write(alerts, batch)
-        self.weekly(spark, batch, change, silver)
+        reached = steps.join(minutes, ["week_start", "minute"]).withColumn("rate", rate).where(F.col("rate") >= self.limit)
+        alerts = reached.groupBy("week_start").agg(F.min("landed_at").alias("first_alert_at"))
+        write_batch(alerts.join(self._alerts(spark, batch), "week_start", "left_anti"), self.path, batch)
+        self.weekly(spark, batch, changed, silver)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """Alerts of the weeks whose rate is still at the limit or above."""
         reached = self.weekly.read(spark).where(F.col("two_fa_failure_rate_pct") >= self.limit)
-        return reached.join(self.table.read(spark), "week_start").select(
-            "week_start",
-            F.col("two_fa_failure_rate_pct").alias("failure_rate_pct"),
-            F.lit(self.limit).alias("limit_pct"),
-            "first_alert_at",
+        return reached.join(self._alerts(spark), "week_start").select(
+            "week_start", F.col("two_fa_failure_rate_pct").alias("failure_rate_pct"), F.lit(self.limit).alias("limit_pct"), "first_alert_at"
         )
 
 
-_SESSIONS = "user_id long, session_start timestamp_ntz, session_end timestamp_ntz, event_count long"
+_ACTIVITY = ["user_id", "event_date", "plan_tier", "signup"]
+_ACTIVITY_TYPES = "user_id long, event_date date, plan_tier string, signup boolean, change long"
 
 
-def _by_day(spans: DataFrame, start: Column, end: Column) -> DataFrame:
-    """A row for each day of each span, so that joins on user and day stay small for any user."""
-    return spans.withColumn("day", F.explode(F.sequence(F.to_date(start), F.to_date(end))))
+class Activity:
+    """Which users were active on which day and in which tier, as numbers of events by batch.
 
+    From it a refresh learns what a batch changes for the users it touches,
+    without reading events.
+    """
 
-class Sessions:
-    """Sessions table kept exact as events are added and replaced.
+    def __init__(self, path: str):
+        self.path = path
 
-    Stored sessions within the gap of such an event can change. Their events
-    are read again from Silver, and the sessions built anew.
-    """
+    def store(self, spark: SparkSession, batch: int, changed: DataFrame) -> None:
+        signup = (F.col("event_type") == SIGNUP).alias("signup")
+        days = changed.groupBy("user_id", event_date("event_time").alias("event_date"), "plan_tier", signup).agg(F.sum("change").alias("change"))
+        write_batch(days.where("change != 0"), self.path, batch)
 
-    def __init__(self, path: str, gap_minutes: int = 90):
-        self.table = DayTable(path, T.StructType.fromDDL(_SESSIONS), "session_start")
-        self.gap_minutes = int(gap_minutes)
-        self.gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
+    def touched(self, spark: SparkSession, batch: int, keys: list[str]) -> DataFrame:
+        """Activity that shares these columns with the batch's, with events before it and after it."""
+        rows = read_batches(spark, self.path, _ACTIVITY_TYPES).where(F.col("batch_id") <= batch)
+        wanted = rows.where(F.col("batch_id") == batch).select(*keys).distinct()
+        before = F.coalesce(F.sum(F.when(F.col("batch_id") < batch, F.col("change"))), F.lit(0))
+        return rows.join(wanted, keys, "left_semi").groupBy(*_ACTIVITY).agg(before.alias("before"), F.sum("change").alias("after"))
+
+
+class DailyActiveUsers:
+    """Exact DAU per (date, tier): users who came to a day, less those whose last event of the day was taken back."""
+
+    def __init__(self, path: str):
+        self.activity, self.path = Activity(f"{path}/activity"), f"{path}/counts"
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.table.read(spark)
+        counts = read_batches(spark, self.path, "event_date date, plan_tier string, dau long")
+        return counts.groupBy("event_date", "plan_tier").agg(F.sum("dau").alias("dau")).where("dau > 0")
+
+    def __call__(self, spark: SparkSession, batch: int, changed: DataFrame, silver: Silver) -> None:
+        self.activity.store(spark, batch, changed.where("plan_tier is not null"))
+        day = ["user_id", "event_date", "plan_tier"]
+        users = self.activity.touched(spark, batch, day).groupBy(*day).agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
+        came = (F.col("after") > 0).cast("long") - (F.col("before") > 0).cast("long")
+        counts = users.groupBy("event_date", "plan_tier").agg(F.sum(came).alias("dau"))
+        write_batch(counts.where("dau != 0"), self.path, batch)
+
+
+def _cells(days: Column, signed_up: Column, tier: str) -> Column:
+    """The cells of the Gold tables that a user with these active days counts in."""
+    months = lambda days: F.array_distinct(F.transform(days, lambda d: F.trunc(d["event_date"], "month")))
+
+    def cell(table: str, period: Column, plan_tier: Column | str | None = None, offset: Column | None = None) -> Column:
+        part = plan_tier if isinstance(plan_tier, Column) else F.lit(plan_tier).cast("string")
+        offset = F.lit(None).cast("long") if offset is None else offset
+        return F.struct(F.lit(table).alias("cell"), period.alias("period"), part.alias("plan_tier"), offset.alias("months"))
+
+    def cohort(table: str, active: Column, plan_tier: str | None = None) -> Column:
+        first = F.array_min(active)
+        return F.transform(active, lambda m: cell(table, first, plan_tier, month_offset(first, m)))
+
+    tiered = F.filter(days, lambda d: d["plan_tier"].isNotNull())
+    in_tier = F.filter(days, lambda d: (d["plan_tier"] == tier) & signed_up)
+    return F.concat(
+        F.transform(tiered, lambda d: cell("dau", d["event_date"], d["plan_tier"])),
+        F.array_distinct(F.transform(tiered, lambda d: cell("mau", F.trunc(d["event_date"], "month"), d["plan_tier"]))),
+        cohort("cohort", months(days)),
+        cohort("tier_cohort", months(in_tier), tier),
+    )
 
-    def __call__(self, spark: SparkSession, batch: int, change: SilverChange, silver: DayTable) -> None:
-        changed = session_table(sessionize(change.inserted.union(change.removed), self.gap_minutes))
-        changed = changed.select("user_id", F.col("session_start").alias("low"), F.col("session_end").alias("high")).checkpoint()
-        stored = _by_day(self.table.read(spark, batch), F.col("session_start"), F.col("session_end"))
-        near = stored.join(_by_day(changed, F.col("low") - self.gap, F.col("high") + self.gap), ["user_id", "day"])
-        near = near.where((F.col("session_end") >= F.col("low") - self.gap) & (F.col("session_start") <= F.col("high") + self.gap))
-        near = near.select(*self.table.schema.names).distinct().checkpoint()
-        spans = changed.union(near.select("user_id", "session_start", "session_end"))
-        spans = _by_day(spans, F.col("low"), F.col("high")).checkpoint()
-        days = {r[0] for r in spans.select("day").distinct().collect()}
-        events = silver.read(spark, days=days).withColumn("day", event_date("event_time")).alias("e")
-        inside = (
-            (F.col("e.user_id") == F.col("s.user_id")) & (F.col("e.day") == F.col("s.day"))
-            & F.col("event_time").between(F.col("low"), F.col("high"))
+
+class GoldTables:
+    """Cohort retention, stickiness and one tier's retention, changed only where a batch touches them.
+
+    A late event can move a user into an earlier cohort and so change all
+    of that user's cells. The cells that touched users counted in are taken
+    off and those that they count in now are added; the tables follow from
+    the sums and are stored anew for each batch.
+    """
+
+    def __init__(self, lake_dir: str, tier: str = "pro", horizon: int = 2):
+        self.activity, self.cells, self.gold = Activity(f"{lake_dir}/activity"), f"{lake_dir}/gold_cells", f"{lake_dir}/gold"
+        self.tier, self.horizon = tier, horizon
+
+    def __call__(self, spark: SparkSession, batch: int, changed: DataFrame, silver: Silver) -> None:
+        self.activity.store(spark, batch, changed)
+        day = F.struct("event_date", "plan_tier")
+        held = lambda when: [
+            F.collect_set(F.when(F.col(when) > 0, day)).alias(f"{when}_days"),
+            F.coalesce(F.max((F.col(when) > 0) & F.col("signup")), F.lit(False)).alias(f"{when}_signup"),
+        ]
+        users = self.activity.touched(spark, batch, ["user_id"]).groupBy("user_id").agg(*held("before"), *held("after"))
+        old, new = (_cells(F.col(f"{when}_days"), F.col(f"{when}_signup"), self.tier) for when in ("before", "after"))
+        users = users.select(old.alias("old"), new.alias("new"))
+        moved = lambda cells, by: F.transform(cells, lambda c: F.struct(c.alias("c"), F.lit(by).alias("by")))
+        moves = F.concat(moved(F.array_except("new", "old"), 1), moved(F.array_except("old", "new"), -1))
+        moves = users.select(F.explode(moves).alias("m")).groupBy("m.c.cell", "m.c.period", "m.c.plan_tier", "m.c.months")
+        write_batch(moves.agg(F.sum("m.by").alias("users")).where("users != 0"), self.cells, batch)
+        for name, table in self._tables(spark, batch).items():
+            write_batch(table, f"{self.gold}/{name}", batch)
+
+    def _tables(self, spark: SparkSession, batch: int) -> dict[str, DataFrame]:
+        cells = read_batches(spark, self.cells, "cell string, period date, plan_tier string, months long, users long").where(F.col("batch_id") <= batch)
+        cells = cells.groupBy("cell", "period", "plan_tier", "months").agg(F.sum("users").alias("users")).where("users > 0")
+        of = lambda cell: cells.where(F.col("cell") == cell)
+        month = F.trunc("event_date", "month")
+        daily = of("dau").select(F.col("period").alias("event_date"), "plan_tier", F.col("users").alias("dau")).withColumn("month", month)
+        monthly = of("mau").select(F.col("period").alias("month"), "plan_tier", F.col("users").alias("mau"))
+        cohorts = lambda cell: of(cell).select(
+            F.col("period").alias("cohort_month"), "plan_tier", F.col("months").alias("months_since_signup"), F.col("users").alias("retained_users")
         )
-        again = events.join(spans.alias("s"), inside, "left_semi")
-        self.table.replace(spark, batch, near, ["user_id", "session_start"], session_table(sessionize(again, self.gap_minutes)).checkpoint())
+        size = F.max(F.when(F.col("months_since_signup") == 0, F.col("retained_users"))).over(Window.partitionBy("cohort_month"))
+        return {
+            "cohort_retention": cohorts("cohort").drop("plan_tier"),
+            "dau_mau_stickiness": daily.join(monthly, ["month", "plan_tier"]).select(
+                "event_date", "plan_tier", "dau", "mau", round_half_up(ratio_pct("dau", "mau"), 2).alias("stickiness_pct")
+            ),
+            "tier_cohort_retention": cohorts("tier_cohort").where(F.col("months_since_signup") <= self.horizon).withColumn(
+                "retention_pct", round_half_up(pct_of("retained_users", size), 1)
+            ),
+        }
+
+    def read(self, spark: SparkSession) -> dict[str, DataFrame]:
+        """The tables as the last batch left them."""
+        found = {}
+        for name in ("cohort_retention", "dau_mau_stickiness", "tier_cohort_retention"):
+            stored = spark.read.parquet(f"{self.gold}/{name}")
+            last = stored.select(F.max("batch_id")).scalar()
+            found[name] = stored.where(F.col("batch_id") == last).drop("batch_id")
+        return found
+
+
+_SESSION = ["user_id", "session_start", "session_end", "event_count"]
+_SESSION_TYPES = "user_id long, session_start timestamp_ntz, session_end timestamp_ntz, event_count long, change int"
 
 
-_ACTIVITY = "event_date date, user_id long, plan_tier string, event_type string"
+def _by_day(spans: DataFrame, start: Column, end: Column) -> DataFrame:
+    """A row for each day of each span, so that joins on user and day stay small for any user."""
+    return spans.withColumn("day", F.explode(F.sequence(F.to_date(start), F.to_date(end))))
 
 
-class GoldTables:
-    """Cohort retention, stickiness and pro retention over a compact activity table.
+class Sessions:
+    """Sessions kept exact as events are added and replaced.
 
-    The activity table holds distinct (date, user, tier, signup-or-not) rows;
-    a batch stores only the days it touched. The Gold tables are then built
-    from all of it, since a late event can move a user into an earlier cohort
-    and so change every cell of that user.
+    Stored sessions within the gap of such an event can change. Their events
+    are read again from Silver, and the sessions built anew.
     """
 
-    def __init__(self, lake_dir: str):
-        self.activity = DayTable(f"{lake_dir}/activity", T.StructType.fromDDL(_ACTIVITY), "event_date")
-        self.gold = {name: BatchTable(f"{lake_dir}/gold/{name}") for name in ("cohort_retention", "dau_mau_stickiness", "tier_cohort_retention")}
+    def __init__(self, path: str, gap_minutes: int = 90):
+        self.path = path
+        self.gap_minutes = int(gap_minutes)
+        self.gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
 
-    def __call__(self, spark: SparkSession, batch: int, change: SilverChange, silver: DayTable) -> None:
-        kind = F.when(F.col("event_type") == "signup", F.lit("signup")).otherwise(F.lit("active"))
-        touched = silver.read(spark, days=change.days)
-        touched = touched.select(event_date("event_time").alias("event_date"), "user_id", "plan_tier", kind.alias("event_type"))
-        self.activity.write(spark, batch, touched.distinct(), change.days)
-        ev = self.activity.read(spark).withColumn("event_time", F.col("event_date").cast("timestamp_ntz"))
-        self.gold["cohort_retention"].write(retention.cohort_retention(ev, "month"), batch)
-        self.gold["dau_mau_stickiness"].write(activity.stickiness(ev, "plan_tier"), batch)
-        self.gold["tier_cohort_retention"].write(retention.segment_retention(ev, "plan_tier", "pro", 2), batch)
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        return current(read_batches(spark, self.path, _SESSION_TYPES, before), _SESSION)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Register the tables and report their row counts."""
-        counts = []
-        for name, table in self.gold.items():
-            stored = table.read(spark)
-            stored.createOrReplaceTempView(name)
-            counts.append(stored.select(F.lit(name).alias("table_name"), F.count("*").alias("row_count")))
-        return reduce(DataFrame.unionByName, counts)
+    def __call__(self, spark: SparkSession, batch: int, changed: DataFrame, silver: Silver) -> None:
+        spans = session_table(sessionize(changed, self.gap_minutes))
+        spans = spans.select("user_id", F.col("session_start").alias("low"), F.col("session_end").alias("high")).checkpoint()
+        stored = _by_day(self.read(spark, batch), F.col("session_start"), F.col("session_end"))
+        near = stored.join(_by_day(spans, F.col("low") - self.gap, F.col("high") + self.gap), ["user_id", "day"])
+        near = near.where((F.col("session_end") >= F.col("low") - self.gap) & (F.col("session_start") <= F.col("high") + self.gap))
+        near = near.select(*_SESSION).distinct().checkpoint()
+        spans = _by_day(spans.union(near.select("user_id", "session_start", "session_end")), F.col("low"), F.col("high"))
+        spans = spans.distinct().checkpoint()
+        first, last = spans.select(F.min("low"), F.max("high")).first()
+        rows = silver.changes(spark).where((F.col("batch_id") <= batch) & F.col("event_time").between(F.lit(first), F.lit(last)))
+        inside = ((F.col("e.user_id") == F.col("s.user_id")) & (F.col("e.day") == F.col("s.day")) & F.col("event_time").between(F.col("low"), F.col("high")))
+        rows = rows.withColumn("day", event_date("event_time")).alias("e").join(spans.alias("s"), inside, "left_semi")
+        again = session_table(sessionize(current(rows, SILVER_COLUMNS), self.gap_minutes))
+        write_batch(difference(near, again), self.path, batch)
+
+
+Refresh = Callable[[SparkSession, int, DataFrame, Silver], None]

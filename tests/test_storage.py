@@ -8,7 +8,7 @@ from clickpulse.operators import activity, retention
 from clickpulse.operators.brief import write_briefs
 from clickpulse.operators.cleaning import clean_events
 from clickpulse.plans import jobs
-from clickpulse.plans.store import latest_version, write_version
+from clickpulse.plans.store import latest_version, register, write_version
 from clickpulse.sources.csv import CSV_OPTIONS, read_clickstream_csv
 from tests.rows import raw_frame, raw_row
 
@@ -30,6 +30,34 @@ def test_versions_leave_older_readers_alone(spark, scratch):
     assert old.count() == 3 and latest_version(spark, path) == new
 
 
+def test_names_last_beyond_the_session(spark, scratch):
+    first, second = write_version(spark.range(3), f"{scratch}/named"), write_version(spark.range(5), f"{scratch}/named")
+    spark.range(1).createOrReplaceTempView("numbers")  # a view of the same name hides the table in this session only
+    for path, count in ((first, 3), (second, 5), (second, 5)):
+        assert register(spark, "numbers", path).count() == count
+        assert spark.newSession().table("numbers").count() == count
+    register(spark, "numbers", write_version(spark.range(2).selectExpr("'x' AS name"), f"{scratch}/named"))
+    assert spark.newSession().table("numbers").columns == ["name"]
+    assert spark.read.parquet(first).count() == 3
+    spark.range(4).write.saveAsTable("owned")
+    with pytest.raises(ValueError, match="data of its own"):
+        register(spark, "owned", first)
+    assert spark.table("owned").count() == 4
+
+
+def test_gold_tables_are_published(spark, sf0001):
+    rows = jobs.publish_gold_catalog(spark, sf0001)
+    counts = {r.table_name: r["count"] for r in rows.groupBy("table_name").count().collect()}
+    assert rows.columns == ["table_name", "period", "plan_tier", "months_since_signup", "value"]
+    assert counts == {name: spark.newSession().table(name).count() for name in jobs.GOLD_TABLES} and min(counts.values()) > 0
+    want = jobs.tier_cohort_retention(spark, sf0001).select("cohort_month", "plan_tier", "months_since_signup", "retention_pct")
+    assert sorted_rows(rows.where("table_name = 'tier_cohort_retention'").drop("table_name")) == sorted_rows(want)
+    for name in counts:  # as in a later application, which knows no names yet
+        spark.sql(f"DROP TABLE default.{name}")
+    assert jobs.name_gold_tables(spark, sf0001) == list(jobs.GOLD_TABLES)
+    assert {name: spark.newSession().table(name).count() for name in counts} == counts
+
+
 def test_a_time_with_a_line_break_is_no_time(spark):
     df = spark.createDataFrame([("2026-01-01 10:00:00\n",), ("2026-01-01 10:00:00",)], "t string")
     assert [r[0] is None for r in df.select(parse_event_time("t")).collect()] == [True, False]
