@@ -21,18 +21,15 @@ def daily_active_users(ev: DataFrame) -> DataFrame:
 
 
 def monthly_active_users(ev: DataFrame, all_label: str = "all") -> DataFrame:
-    """event_month, plan_tier, mau: one row per month and tier plus an all-tier row."""
-    base = ev.select(
-        month_start("event_time").alias("event_month"), "plan_tier", "user_id"
-    ).distinct()
-    per_tier = (
-        base.where(F.col("plan_tier").isNotNull())
-        .groupBy("event_month", "plan_tier")
-        .agg(F.count(F.lit(1)).alias("mau"))
-    )
-    overall = base.groupBy("event_month").agg(F.count_distinct("user_id").alias("mau"))
-    overall = overall.select("event_month", F.lit(all_label).alias("plan_tier"), "mau")
-    return per_tier.unionByName(overall)
+    """event_month, plan_tier, mau: one row per month and tier plus an all-tier row.
+
+    A user's month comes down to the set of its tiers, so users are shuffled once.
+    """
+    users = ev.groupBy(month_start("event_time").alias("event_month"), "user_id").agg(F.collect_set("plan_tier").alias("tiers"))
+    # NULL stands for all tiers until the end, since a tier may have any name.
+    counted = users.select("event_month", F.explode(F.concat("tiers", F.array(F.lit(None).cast("string")))).alias("plan_tier"))
+    counted = counted.groupBy("event_month", "plan_tier").agg(F.count(F.lit(1)).alias("mau"))
+    return counted.withColumn("plan_tier", F.coalesce("plan_tier", F.lit(all_label)))
 
 
 def weekly_active_users(ev: DataFrame, segment: str = "plan_tier") -> DataFrame:
@@ -44,31 +41,28 @@ def weekly_active_users(ev: DataFrame, segment: str = "plan_tier") -> DataFrame:
     )
 
 
+def _monthly_counts(ev: DataFrame, keys: list[str]) -> DataFrame:
+    """event_month, keys, mau, daily: distinct users of a month, and of each of its days in order.
+
+    A user's month is a bitmap of active days in one integer, so one shuffle
+    of users with a few bytes each serves months and days.
+    """
+    users = ev.groupBy(month_start("event_time").alias("event_month"), *keys, "user_id").agg(
+        F.bit_or(F.expr("shiftleft(1, dayofmonth(event_time) - 1)")).alias("days")
+    )
+    daily = F.array(*[F.count_if(F.col("days").bitwiseAND(1 << day) != 0) for day in range(31)])
+    return users.groupBy("event_month", *keys).agg(F.count(F.lit(1)).alias("mau"), daily.alias("daily"))
+
+
 def stickiness(ev: DataFrame, segment: str = "plan_tier") -> DataFrame:
     """event_date, segment, dau, mau, stickiness_pct.
 
     mau covers the whole calendar month of the row's day, later days included.
-    DAU and MAU both come from one distinct (user, day, segment) table.
     """
-    days = (
-        ev.where(F.col(segment).isNotNull())
-        .select(event_date("event_time").alias("event_date"), segment, "user_id")
-        .distinct()
-    )
-    dau = days.groupBy("event_date", segment).agg(F.count(F.lit(1)).alias("dau"))
-    mau = days.groupBy(F.trunc("event_date", "month").alias("event_month"), segment).agg(
-        F.count_distinct("user_id").alias("mau")
-    )
-    joined = dau.join(
-        mau,
-        (F.trunc(dau["event_date"], "month") == mau["event_month"]) & (dau[segment] == mau[segment]),
-        "inner",
-    )
-    return joined.select(
-        dau["event_date"],
-        dau[segment],
-        "dau",
-        "mau",
+    months = _monthly_counts(ev.where(F.col(segment).isNotNull()), [segment])
+    days = months.select("event_month", segment, "mau", F.posexplode("daily").alias("day", "dau")).where("dau > 0")
+    return days.select(
+        F.date_add("event_month", F.col("day")).alias("event_date"), segment, "dau", "mau",
         round_half_up(ratio_pct("dau", "mau"), 2).alias("stickiness_pct"),
     )
 
@@ -76,26 +70,13 @@ def stickiness(ev: DataFrame, segment: str = "plan_tier") -> DataFrame:
 def monthly_stickiness(ev: DataFrame, segment: str | None = None) -> DataFrame:
     """Per month (and segment): active_days, dau_sum, mau, stickiness_pct = dau_sum / (active_days * mau)."""
     keys = [segment] if segment else []
-    src = ev.where(F.col(segment).isNotNull()) if segment else ev
-    days = src.select(event_date("event_time").alias("event_date"), *keys, "user_id").distinct()
-    daily = days.groupBy("event_date", *keys).agg(F.count(F.lit(1)).alias("dau"))
-    per_month = daily.groupBy(F.trunc("event_date", "month").alias("event_month"), *keys).agg(
-        F.count(F.lit(1)).alias("active_days"), F.sum("dau").alias("dau_sum")
-    )
-    mau = days.groupBy(F.trunc("event_date", "month").alias("event_month"), *keys).agg(
-        F.count_distinct("user_id").alias("mau")
-    )
-    out = per_month.join(mau, ["event_month", *keys], "inner")
-    return out.select(
-        "event_month",
-        *keys,
-        "active_days",
-        "dau_sum",
+    months = _monthly_counts(ev.where(F.col(segment).isNotNull()) if segment else ev, keys).select(
+        "event_month", *keys,
+        F.size(F.filter("daily", lambda n: n > 0)).cast("long").alias("active_days"),
+        F.aggregate("daily", F.lit(0).cast("long"), lambda total, n: total + n).alias("dau_sum"),
         "mau",
-        round_half_up(
-            ratio_pct(F.col("dau_sum"), F.col("active_days") * F.col("mau")), 2
-        ).alias("stickiness_pct"),
     )
+    return months.withColumn("stickiness_pct", round_half_up(ratio_pct("dau_sum", F.col("active_days") * F.col("mau")), 2))
 
 
 def approx_stickiness(ev: DataFrame, segment: str = "plan_tier", lg_k: int = 14) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.functions import norm, parse_event_time
+from clickpulse.operators.profiling import repeated_rows
 from clickpulse.sources.tables import CLICKSTREAM_SCHEMA, SILVER_COLUMNS
 
 RAW_COLUMNS = [f.name for f in CLICKSTREAM_SCHEMA.fields]
@@ -116,30 +117,20 @@ def data_quality_counts(raw: DataFrame) -> DataFrame:
     total_rows = no_user + bad_time + no_type + dropped_repeats + clean_events;
     exact_copies counts rows identical to an earlier row in every column.
     """
-    c = classify(raw)
-    usable = F.col("reason").isNull()
-    distinct_rows = raw.distinct().select(F.count(F.lit(1))).scalar()
-    totals = c.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count_if(F.col("reason") == "no_user").alias("no_user"),
-        F.count_if(F.col("reason") == "bad_time").alias("bad_time"),
-        F.count_if(F.col("reason") == "no_type").alias("no_type"),
-        F.count_if(usable).alias("usable_rows"),
-        F.count_distinct(F.when(usable, F.col("event_id"))).alias("clean_events"),
-    )
-    totals = totals.select(
-        "total_rows",
-        "no_user",
-        "bad_time",
-        "no_type",
-        (F.col("usable_rows") - F.col("clean_events")).alias("dropped_repeats"),
-        "clean_events",
-        (F.col("total_rows") - distinct_rows).alias("exact_copies"),
-    )
-    names = totals.columns
-    return totals.unpivot([], names, "check_name", "rows").select(
-        "check_name", F.col("rows").cast("long").alias("rows")
+    of_reason = [F.count_if(F.col("reason") == r).alias(r) for r in REASONS]
+    ids = classify(raw).groupBy("event_id").agg(F.count("*").alias("n"), *of_reason)
+    usable = F.col("n") - sum((F.col(r) for r in REASONS), F.lit(0))
+    # Only rows that share their event_id can be copies.
+    shared = repeated_rows(raw)
+    distinct = shared.distinct().select(F.count("*")).scalar()
+    totals = ids.agg(
+        F.sum("n").alias("total_rows"), *[F.sum(r).alias(r) for r in REASONS],
+        F.sum(F.greatest(usable - 1, F.lit(0))).alias("dropped_repeats"),
+        F.count_if(usable > 0).alias("clean_events"),
+        F.sum(F.when(F.col("n") > 1, F.col("n"))).alias("shared_rows"),
     )
+    totals = totals.withColumn("exact_copies", F.coalesce("shared_rows", F.lit(0)) - distinct).drop("shared_rows").na.fill(0)
+    return totals.unpivot([], totals.columns, "check_name", "rows").select("check_name", F.col("rows").cast("long").alias("rows"))
 
 
 def bind_events(

@@ -61,20 +61,25 @@ def user_cohort_assignment(ev: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_event_report(raw: DataFrame) -> DataFrame:
-    """Raw event ids in more than one row: copies, files, distinct contents, ingest range.
+def repeated_rows(raw: DataFrame) -> DataFrame:
+    """All raw rows whose event_id has more than one.
 
-    One aggregation keyed by event_id; the sets per id hold a handful of
-    values because ids repeat only a few times.
+    Ids are counted first, so rows that occur once never cross a shuffle
+    with all of their columns.
     """
-    out = raw.groupBy("event_id").agg(
+    repeated = raw.groupBy("event_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return raw.join(repeated.select(F.col("event_id").alias("id")), F.col("event_id").eqNullSafe(F.col("id")), "left_semi")
+
+
+def duplicate_event_report(raw: DataFrame) -> DataFrame:
+    """Raw event ids in more than one row: copies, files, distinct contents, ingest range."""
+    return repeated_rows(raw).groupBy("event_id").agg(
         F.count(F.lit(1)).alias("raw_rows"),
         F.size(F.collect_set("source_file")).cast("long").alias("files"),
         F.size(F.collect_set(F.struct(*CONTENT_COLUMNS))).cast("long").alias("contents"),
         F.min("ingested_at").alias("first_ingested_at"),
         F.max("ingested_at").alias("last_ingested_at"),
     )
-    return out.where(F.col("raw_rows") > 1)
 
 
 # Lateness buckets (ingested_at - event_time): name and exclusive upper bound.

@@ -247,25 +247,23 @@ def period_churn(ev: DataFrame) -> DataFrame:
 
 
 def cohort_survival_curve(ev: DataFrame) -> DataFrame:
-    """Share of each cohort whose last active month is at or after each offset."""
-    sets = _month_sets(ev)
-    last_month = sets.select(F.max(F.array_max("periods"))).scalar()
-    per_user = sets.select(
-        "cohort_month",
-        month_offset("cohort_month", F.array_max("periods")).alias("last_offset"),
-        F.explode(F.sequence(F.lit(0).cast("long"), month_offset(F.col("cohort_month"), last_month))).alias(
-            "months_since_signup"
-        ),
-    )
-    out = per_user.groupBy("cohort_month", "months_since_signup").agg(
-        F.count_if(F.col("last_offset") >= F.col("months_since_signup")).alias("surviving_users"),
-        F.count(F.lit(1)).alias("cohort_size"),
-    )
-    return out.select(
-        "cohort_month",
-        "months_since_signup",
-        "surviving_users",
-        round_half_up(pct_of("surviving_users", "cohort_size"), 1).alias("survival_pct"),
+    """Share of each cohort whose last active month is at or after each offset.
+
+    Users are counted once, by the offset of their last month; the curve is
+    the sum of these counts from each offset on.
+    """
+    users = ev.groupBy("user_id").agg(month_start(F.min("event_time")).alias("cohort_month"), month_start(F.max("event_time")).alias("last"))
+    ends = users.groupBy("cohort_month", "last").agg(F.count("*").alias("users"))
+    last_month = ends.select(F.max("last")).scalar()
+    offsets = F.sequence(F.lit(0).cast("long"), month_offset(F.col("cohort_month"), last_month))
+    every = ends.select("cohort_month").distinct().select("cohort_month", F.explode(offsets).alias("months_since_signup"), F.lit(0).cast("long").alias("users"))
+    counts = ends.select("cohort_month", month_offset("cohort_month", "last").alias("months_since_signup"), "users").union(every)
+    counts = counts.groupBy("cohort_month", "months_since_signup").agg(F.sum("users").alias("users"))
+    from_here = Window.partitionBy("cohort_month").orderBy(F.desc("months_since_signup")).rowsBetween(Window.unboundedPreceding, 0)
+    size = F.sum("users").over(Window.partitionBy("cohort_month"))
+    curve = counts.select("cohort_month", "months_since_signup", F.sum("users").over(from_here).alias("surviving_users"), size.alias("size"))
+    return curve.select(
+        "cohort_month", "months_since_signup", "surviving_users", round_half_up(pct_of("surviving_users", "size"), 1).alias("survival_pct")
     )
 
 
