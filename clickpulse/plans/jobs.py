@@ -18,8 +18,10 @@ from clickpulse.operators import (
     behavior,
     cleaning,
     diagnostics,
+    experiments,
     features,
     incidents,
+    onboarding,
     paths,
     profiling,
     reliability,
@@ -46,6 +48,9 @@ SAMPLE_SEED = 20260601
 MATRIX_FIRST_COHORT = "2026-01-01"
 MATRIX_LAST_COHORT = "2026-06-01"
 SESSION_GAP_MINUTES = 90
+EXPERIMENT_MONTH = "2026-07-01"
+# Landing times of a collector's faulty month; files with a row from it are withdrawn.
+FAULTY_FROM, FAULTY_UNTIL = "2026-06-01", "2026-07-01"
 
 
 def clean(spark: SparkSession, src: str) -> DataFrame:
@@ -362,6 +367,20 @@ def feature_switches(spark: SparkSession, src: str) -> DataFrame:
     return features.feature_switches(clean(spark, src))
 
 
+def activation_funnel(spark: SparkSession, src: str) -> DataFrame:
+    ev = clean(spark, src)
+    return onboarding.activation_funnel(ev, behavior.user_dimension(ev))
+
+
+def cohort_drop_evidence(spark: SparkSession, src: str) -> DataFrame:
+    return onboarding.cohort_drop_evidence(clean(spark, src), read_releases(spark, src))
+
+
+def experiment_readout(spark: SparkSession, src: str) -> DataFrame:
+    """The sign-in experiment of EXPERIMENT_MONTH, in which users with an odd id had the changed flow."""
+    return experiments.sign_in_readout(clean(spark, src), EXPERIMENT_MONTH, F.pmod("user_id", F.lit(2)) == 1)
+
+
 def session_paths(spark: SparkSession, src: str) -> DataFrame:
     return paths.session_paths(clean(spark, src), SESSION_GAP_MINUTES)
 
@@ -378,12 +397,16 @@ def quarantine_path(spark: SparkSession, src: str) -> str:
     return lake_path(spark, src, "quarantine", "clickstream")
 
 
+def _store_silver(spark: SparkSession, src: str, ev: DataFrame) -> DataFrame:
+    ev = ev.withColumn("event_date", F.to_date("event_time")).repartitionByRange("event_date", "event_id")
+    path = write_version(ev, lake_path(spark, src, "silver", "clickstream"), "event_date")
+    return spark.read.parquet(path).select(*SILVER_COLUMNS)
+
+
 def ingest_bronze_to_silver(spark: SparkSession, src: str) -> DataFrame:
     """Write Silver (partitioned by event date) and the quarantine table; return Silver."""
-    ev = clean(spark, src).withColumn("event_date", F.to_date("event_time")).repartitionByRange("event_date", "event_id")
-    path = write_version(ev, lake_path(spark, src, "silver", "clickstream"), "event_date")
     quarantined_events(spark, src)
-    return spark.read.parquet(path).select(*SILVER_COLUMNS)
+    return _store_silver(spark, src, clean(spark, src))
 
 
 def quarantined_events(spark: SparkSession, src: str) -> DataFrame:
@@ -411,7 +434,10 @@ def materialize_gold_tables(spark: SparkSession, src: str) -> DataFrame:
     The log is cleaned once; all four read the stored clean events.
     """
     ensure_checkpoint_dir(spark)
-    ev = clean(spark, src).select("user_id", "event_time", "event_type", "plan_tier").checkpoint()
+    return _store_gold(spark, src, clean(spark, src).select("user_id", "event_time", "event_type", "plan_tier").checkpoint())
+
+
+def _store_gold(spark: SparkSession, src: str, ev: DataFrame) -> DataFrame:
     counts = []
     for name, table in GOLD_TABLES.items():
         stored = register(spark, name, write_version(table(ev), _gold_path(spark, src, name)))
@@ -419,6 +445,37 @@ def materialize_gold_tables(spark: SparkSession, src: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+def withdraw_files(spark: SparkSession, src: str, files: DataFrame) -> DataFrame:
+    """Bring Silver, quarantine and Gold in line as if these files (source_file) had never landed; returns Silver.
+
+    Events that came from other files stay as they are. For those that the
+    files delivered, the best row that another file has takes the place.
+    """
+    silver, raw = stored_silver(spark, src), read_clickstream(spark, src)
+    lost = silver.join(files, "source_file", "left_semi").select("event_id")
+    others = raw.join(files, "source_file", "left_anti").join(lost, "event_id", "left_semi")
+    left = silver.join(files, "source_file", "left_anti").select(*SILVER_COLUMNS).union(cleaning.clean_events(others))
+    silver = _store_silver(spark, src, left)
+    rejected = spark.read.parquet(latest_version(spark, quarantine_path(spark, src))).join(files, "source_file", "left_anti")
+    register(spark, "quarantined_events", write_version(rejected.select(*cleaning.RAW_COLUMNS, "reason"), quarantine_path(spark, src)))
+    _store_gold(spark, src, silver)
+    return silver
+
+
+def stored_silver(spark: SparkSession, src: str) -> DataFrame:
+    """Silver as it is stored, or ingested now if it isn't."""
+    path = latest_version(spark, lake_path(spark, src, "silver", "clickstream"))
+    return spark.read.parquet(path).select(*SILVER_COLUMNS) if path else ingest_bronze_to_silver(spark, src)
+
+
+def withdraw_landed_files(spark: SparkSession, src: str) -> DataFrame:
+    """Load everything, then withdraw all files with a row that landed in the faulty month."""
+    ingest_bronze_to_silver(spark, src)
+    landed = F.col("ingested_at")
+    faulty = (landed >= F.lit(FAULTY_FROM).cast("timestamp_ntz")) & (landed < F.lit(FAULTY_UNTIL).cast("timestamp_ntz"))
+    return withdraw_files(spark, src, read_clickstream(spark, src).where(faulty).select("source_file").distinct())
+
+
 def name_gold_tables(spark: SparkSession, src: str) -> list[str]:
     """Name the Gold tables that an earlier application stored; returns the names found."""
     found = {name: latest_version(spark, _gold_path(spark, src, name)) for name in GOLD_TABLES}
