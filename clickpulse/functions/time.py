@@ -21,8 +21,7 @@ def _c(col: Column | str) -> Column:
 def parse_event_time(col: Column | str) -> Column:
     """Device time text to TIMESTAMP_NTZ; NULL unless well-formed and a real date and time."""
     text = strip_pad(col)
-    parsed = F.regexp_replace(text, "T", " ").try_cast("timestamp_ntz")
-    return F.when(text.rlike(EVENT_TIME_PATTERN), parsed)
+    return F.when(text.rlike(EVENT_TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
 def event_date(ts: Column | str) -> Column:

@@ -23,21 +23,17 @@ REASONS = ["no_user", "bad_time", "no_type"]
 
 def classify(raw: DataFrame) -> DataFrame:
     """Raw rows plus parsed/normalised columns and the first failing check (NULL if usable)."""
-    event_time = parse_event_time("event_timestamp")
-    event_type = norm("event_type")
-    reason = (
-        F.when(F.col("user_id").isNull(), F.lit("no_user"))
-        .when(event_time.isNull(), F.lit("bad_time"))
-        .when(event_type.isNull(), F.lit("no_type"))
-    )
-    return raw.select(
+    parsed = raw.select(
         *RAW_COLUMNS,
-        event_time.alias("_event_time"),
-        event_type.alias("_event_type"),
-        norm("feature_name").alias("_feature_name"),
-        norm("platform").alias("_platform"),
-        norm("plan_tier").alias("_plan_tier"),
-        reason.alias("reason"),
+        parse_event_time("event_timestamp").alias("_event_time"),
+        *[norm(c).alias(f"_{c}") for c in ("event_type", "feature_name", "platform", "plan_tier")],
+    )
+    # A step of its own, so that nothing is parsed once for the reason and once more for the value.
+    return parsed.withColumn(
+        "reason",
+        F.when(F.col("user_id").isNull(), F.lit("no_user"))
+        .when(F.col("_event_time").isNull(), F.lit("bad_time"))
+        .when(F.col("_event_type").isNull(), F.lit("no_type")),
     )
 
 
