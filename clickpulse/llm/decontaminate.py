@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from clickpulse.llm.shingles import GRAM_WORDS, gram_hashes, hash_factors, word_hashes
 
 HASHES = 40
-# Items that are compared in one pass over the documents; about 20 MB in each task.
-ITEMS_PER_PASS = 20_000
+# Items that are compared in one pass over the documents, and their characters; some 50 MB in each task.
+ITEMS_PER_PASS, CHARS_PER_PASS = 20_000, 20_000_000
 _SLOTS = np.uint64((1 << 20) - 1)
 
 
@@ -104,7 +104,8 @@ def find_test_items(
     Items are read in passes of bounded size; only one pass at a time is held in memory.
     """
     items = items.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text")).distinct()
-    passes = max(1, math.ceil(items.count() / ITEMS_PER_PASS))
+    count, chars = items.agg(F.count("*"), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
+    passes = max(1, math.ceil(count / ITEMS_PER_PASS), math.ceil(chars / CHARS_PER_PASS))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     schema = "id long, item long, containment double"
     out = None

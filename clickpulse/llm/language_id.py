@@ -157,7 +157,8 @@ def train_language_id(docs: DataFrame, text_col: str = "text", lang_col: str = "
 
 
 def identify_languages(docs: DataFrame, network: ByteNetwork, text_col: str = "text") -> DataFrame:
-    """docs with lang_pred and score."""
+    """docs with lang_pred and score, which replace columns of these names."""
+    docs = docs.drop("lang_pred", "score")
     columns = docs.columns
     place = columns.index(text_col)
 

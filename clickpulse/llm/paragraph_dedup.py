@@ -89,7 +89,11 @@ def cut(text: str, elsewhere: set[int], min_words: int = MIN_WORDS) -> tuple[str
 def remove_repeated_passages(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS
 ) -> DataFrame:
-    """docs with the text cut, and ``removed``: the spans of the original text that are gone."""
+    """docs with the text cut, and ``removed``: the spans of the original text that are gone.
+
+    A column of docs with that name is replaced.
+    """
+    docs = docs.drop("removed")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
