@@ -2,15 +2,18 @@
 
 Filter directions are sums of one code vector from each of a few random
 codebooks, after a random rotation. A vector belongs to every filter whose
-direction is nearly as close to it as the closest one, so each has some; the product structure lets these be listed
-without scoring all of them. Vectors that share a filter are compared
-exactly, in double precision.
+direction is nearly as close to it as the closest one, so each has some;
+the product structure lets these be listed without scoring all of them.
+Vectors that share a filter are compared exactly, in double precision. There
+are more filters the more vectors there are, so that unrelated vectors seldom
+share one at any size of the table.
 
 Vectors that are null, empty, all zero or hold a null, NaN or infinite
 component link with nothing. Vectors of different lengths never link. Rows
 with the same id count as one vector.
 """
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,7 +25,9 @@ from pyspark.sql import functions as F
 from clickpulse.llm.linking import components, link, tiles
 from clickpulse.sources import ensure_checkpoint_dir
 
-BOOKS, CODES = 3, 80
+BOOKS = 3
+# Filters for each distinct vector, and the fewest codes of a codebook.
+FILTERS_PER_VECTOR, LEAST_CODES = 10, 40
 # How much further than its closest filter the others of a vector may be, as a sum of the parts' cosines.
 # A wider margin finds more of the pairs just above the threshold.
 MARGIN = 0.15
@@ -32,16 +37,16 @@ TILE_ROWS = 2048
 class ProductCaps:
     """The filters for vectors of one length."""
 
-    def __init__(self, size: int, margin: float, seed: int = 7):
+    def __init__(self, size: int, margin: float, codes: int, seed: int = 7):
         rng = np.random.default_rng([seed, size])
         self.rotation = np.linalg.qr(rng.standard_normal((size, size)))[0]
         self.parts = np.array_split(np.arange(size), min(BOOKS, size))
-        self.margin = margin
+        self.margin, self.codes = margin, codes
         self.books = []
         for part in self.parts:
             # A few codes cover all directions of a short part.
-            codes = rng.standard_normal((min(CODES, 2 ** (2 * len(part) - 1)), len(part)))
-            self.books.append(codes / np.linalg.norm(codes, axis=1, keepdims=True))
+            book = rng.standard_normal((min(codes, 2 ** (2 * len(part) - 1)), len(part)))
+            self.books.append(book / np.linalg.norm(book, axis=1, keepdims=True))
 
     def _scores(self, unit: np.ndarray) -> Iterator[np.ndarray]:
         """The cosine of each part of a vector with each code."""
@@ -58,13 +63,18 @@ class ProductCaps:
             # How far a choice of codes falls short of the best one; no later code makes up for it.
             gap = short[:, None] + (own.max(axis=1, keepdims=True) - own)[row]
             at, pick = np.nonzero(gap <= self.margin)
-            row, code, short = row[at], code[at] * CODES + pick, gap[at, pick]
+            row, code, short = row[at], code[at] * self.codes + pick, gap[at, pick]
         return row, code
 
 
 @lru_cache(maxsize=8)
-def _caps(size: int, margin: float) -> ProductCaps:
-    return ProductCaps(size, margin)
+def _caps(size: int, margin: float, codes: int) -> ProductCaps:
+    return ProductCaps(size, margin, codes)
+
+
+def codes_for(vectors: int) -> int:
+    """Codes of each codebook, for filters in proportion to the number of vectors."""
+    return max(LEAST_CODES, math.ceil((FILTERS_PER_VECTOR * vectors) ** (1 / BOOKS)))
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -99,15 +109,18 @@ def near_duplicate_vectors(
     )
     items = sound.select("id", "vector").join(classes.select("id", "weight"), "id").checkpoint()
 
+    codes = codes_for(classes.count())
+    step = max(1, 20_000 // codes)
+
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = batch["vector"].value_lengths().to_numpy()
             for size in np.unique(sizes).tolist():
                 rows = batch.filter(pa.array(sizes == size))
                 unit, ids = _matrix(rows["vector"]), rows["id"].to_numpy()
-                for i in range(0, len(unit), 256):
-                    row, code = _caps(size, margin).decode(unit[i : i + 256])
-                    bucket = code + size * CODES**BOOKS
+                for i in range(0, len(unit), step):
+                    row, code = _caps(size, margin, codes).decode(unit[i : i + step])
+                    bucket = code + size * codes**BOOKS
                     yield pa.RecordBatch.from_arrays([pa.array(ids[i + row]), pa.array(bucket)], ["id", "bucket"])
 
     def similar(tile: pa.Table) -> np.ndarray:

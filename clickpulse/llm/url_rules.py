@@ -102,7 +102,11 @@ class GlobAutomaton:
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], url_col: str = "url", otherwise: str = "allow") -> DataFrame:
-    """pages with host, path, rule (the longest that fits, else null) and verdict (the rule's, else ``otherwise``)."""
+    """pages with host, path, rule (the longest that fits, else null) and verdict (the rule's, else ``otherwise``).
+
+    Columns of pages with these names are replaced.
+    """
+    pages = pages.drop("host", "path", "rule", "verdict")
     ranked = sorted(rules, key=lambda r: (-len(r.name), r))
     globs = [(glob, rule) for rule in ranked for glob in rule.globs]
     automaton = GlobAutomaton([glob for glob, _ in globs])

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
-from clickpulse.llm.cap_filters import near_duplicate_vectors
+from clickpulse.llm.cap_filters import MARGIN, ProductCaps, codes_for, near_duplicate_vectors
 from clickpulse.llm.hash_ring import assign_shards
 from clickpulse.llm.linking import components
 from clickpulse.llm.url_rules import GlobAutomaton, Rule, judge_urls
@@ -20,6 +20,29 @@ def test_shards_are_balanced_and_gapless(spark):
         assert all(sorted(r.slot for r in got if r.shard == s) == list(range(n)) for s, n in sizes.items())
 
 
+def test_rows_that_share_a_key_are_numbered_in_parts(spark):
+    rows = spark.createDataFrame([(7, "x", 1)] * 400 + [(i, "y", 2) for i in range(200)], "id long, text string, Shard int")
+    got = assign_shards(rows, "id", 8, part_rows=50)
+    assert got.columns == ["id", "text", "shard", "slot"]
+    got = got.collect()
+    assert Counter(r.id for r in got) == Counter([7] * 400 + [*range(200)])
+    assert sorted((r.shard, r.slot) for r in got) == [(s, n) for s in range(8) for n in range(75)]
+
+
+def test_filters_grow_with_the_vectors():
+    # Pairs with a cosine of exactly 0.9 are the hardest to find.
+    rng = np.random.default_rng(1)
+    a, b = rng.standard_normal((2, 500, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b = 0.9 * a + np.sqrt(0.19) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    for vectors in (1000, 50_000, 2_000_000):
+        caps = ProductCaps(64, MARGIN, codes_for(vectors))
+        assert vectors <= caps.codes**3
+        found = [set(zip(*(x.tolist() for x in caps.decode(side)))) for side in (a, b)]
+        assert len({row for row, _ in found[0] & found[1]}) >= 0.93 * len(a)
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.standard_normal((60, 64))
@@ -53,7 +76,9 @@ def test_the_longest_rule_decides(spark):
     rules = [Rule("allow", "org", "/"), Rule("block", "example.org", "/es/")]
     urls = {"http://A.Example.ORG/es/1?q": "example.org/es/", "http://example.org/ES/": "org/", "http://org": None, "http://notorg/": None,
             "http://b.com/x.example.org/es/": None, None: None, "example.org/es/": None, "http://example.org/" + "y" * 9000: "org/"}
-    pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "rule long, url string")
-    got = judge_urls(pages, rules).toDF("id", "url", "host", "path", "rule", "verdict").collect()
+    pages = spark.createDataFrame([(i, u, i) for i, u in enumerate(urls)], "id long, url string, rule long")
+    judged = judge_urls(pages, rules)
+    assert judged.columns == ["id", "url", "host", "path", "rule", "verdict"]
+    got = judged.collect()
     assert {r.url: r.rule for r in got} == urls
     assert all(r.verdict == ("block" if r.rule == "example.org/es/" else "allow") for r in got)
