@@ -27,7 +27,7 @@ from clickpulse.sources import ensure_checkpoint_dir
 
 BOOKS = 3
 # Filters for each distinct vector, and the fewest codes of a codebook.
-FILTERS_PER_VECTOR, LEAST_CODES = 10, 40
+FILTERS_PER_VECTOR, LEAST_CODES = 1, 20
 # How much further than its closest filter the others of a vector may be, as a sum of the parts' cosines.
 # A wider margin finds more of the pairs just above the threshold.
 MARGIN = 0.15

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from clickpulse.sources import ensure_checkpoint_dir
 
 _TILE = ["bucket", "low", "high"]
+# Tasks that share the rows of one component.
+COMPONENT_PARTS = 64
 
 
 def shared_counts(values: list[np.ndarray]) -> np.ndarray:
@@ -151,5 +153,9 @@ def components(edges: DataFrame) -> DataFrame:
             .where("a != b").distinct().checkpoint()
         )
         turn += 1
-    smallest = labels.groupBy("root").agg(F.min("id").alias("component"))
-    return labels.join(smallest, "root").select("id", "component")
+    # A component may hold a third of all ids, so its rows are dealt into parts, each with the component's smallest id.
+    labels = labels.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(COMPONENT_PARTS)))
+    parts = labels.groupBy("root", "part").agg(F.min("id").alias("least")).checkpoint()
+    smallest = parts.groupBy("root").agg(F.min("least").alias("component"))
+    of_part = parts.select("root", "part").join(smallest, "root")
+    return labels.join(of_part, ["root", "part"]).select("id", "component")
