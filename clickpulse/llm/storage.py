@@ -1,19 +1,5 @@
 """Intermediate tables in the storage that all executors share."""
 
-from uuid import uuid4
+from clickpulse.sources.lake import shared_path, stored
 
-from pyspark.sql import DataFrame, SparkSession
-
-from clickpulse.sources import ensure_checkpoint_dir
-
-
-def shared_path(spark: SparkSession, name: str) -> str:
-    """A new path in the session's checkpoint folder."""
-    return f"{ensure_checkpoint_dir(spark)}/{name}-{uuid4().hex}"
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write df as Parquet and read it back: later steps neither repeat its work nor depend on who did it."""
-    path = shared_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["shared_path", "stored"]

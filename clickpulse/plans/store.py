@@ -12,6 +12,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -68,7 +69,8 @@ def read_batches(spark: SparkSession, path: str, schema: str, before: int | None
     """What all batches wrote, or those before one, with their batch_id."""
     schema = f"{schema}, batch_id long"
     if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
+        columns = [F.lit(None).cast(c.dataType).alias(c.name) for c in StructType.fromDDL(schema)]
+        return spark.range(1).where("false").select(*columns)  # known to be empty before it runs
     rows = spark.read.schema(schema).parquet(path)
     return rows if before is None else rows.where(F.col("batch_id") < before)
 

@@ -1,6 +1,6 @@
 """Readers and writers with declared schemas, plus lake locations."""
 
-from clickpulse.sources.lake import checkpoint_root, ensure_checkpoint_dir, lake_path, lake_root
+from clickpulse.sources.lake import checkpoint_root, ensure_checkpoint_dir, lake_path, lake_root, stored
 from clickpulse.sources.tables import (
     CLICKSTREAM_SCHEMA,
     KPI_TARGETS_SCHEMA,
@@ -30,5 +30,6 @@ __all__ = [
     "read_releases",
     "read_table",
     "read_user_profiles",
+    "stored",
     "table_path",
 ]

@@ -43,10 +43,8 @@ def run_silver_stream(
     silver = Silver(f"{lake_dir}/silver")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         write_batch(quarantined_rows(batch), f"{lake_dir}/quarantine", batch_id)
         changed = silver.merge(spark, usable_rows(batch), batch_id)
-        batch.unpersist()
         for refresh in refreshers or []:
             refresh(spark, batch_id, changed, silver)
 
