@@ -8,6 +8,7 @@ its own difference, so nothing is lost or counted twice.
 """
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from clickpulse.operators.reliability import FAILED, PASSED
 from clickpulse.operators.sessions import session_table, sessionize
 from clickpulse.plans.merge import Silver
 from clickpulse.plans.store import current, difference, read_batches, write_batch
-from clickpulse.sources import SILVER_COLUMNS
+from clickpulse.sources import SILVER_COLUMNS, stored
 
 _COUNTS = ["challenges_issued", "challenges_failed", "events"]
 _WEEKS = "week_start date, challenges_issued long, challenges_failed long, events long"
@@ -232,16 +233,17 @@ _SESSION = ["user_id", "session_start", "session_end", "event_count"]
 _SESSION_TYPES = "user_id long, session_start timestamp_ntz, session_end timestamp_ntz, event_count long, change int"
 
 
-def _by_day(spans: DataFrame, start: Column, end: Column) -> DataFrame:
-    """A row for each day of each span, so that joins on user and day stay small for any user."""
-    return spans.withColumn("day", F.explode(F.sequence(F.to_date(start), F.to_date(end))))
+def _at(time: datetime | None) -> Column:
+    """A zoneless time as a literal."""
+    return F.lit(time and str(time)).cast("timestamp_ntz")
 
 
 class Sessions:
     """Sessions kept exact as events are added and replaced.
 
-    Stored sessions within the gap of such an event can change. Their events
-    are read again from Silver, and the sessions built anew.
+    Added events form sessions of their own, which are joined with the stored
+    ones that they reach. Only sessions that lose an event are built anew
+    from the events in Silver.
     """
 
     def __init__(self, path: str, gap_minutes: int = 90):
@@ -252,21 +254,52 @@ class Sessions:
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         return current(read_batches(spark, self.path, _SESSION_TYPES, before), _SESSION)
 
+    def _broken(self, spark: SparkSession, batch: int, lost: DataFrame) -> DataFrame:
+        """Stored sessions that lose one of these events (user_id, event_time)."""
+        first, last = map(_at, lost.select(F.min("event_time"), F.max("event_time")).first())
+        held = self.read(spark, batch).where((F.col("session_end") >= first) & (F.col("session_start") <= last))
+        # A row for each day of a session, so that the join stays small for any user.
+        held = held.withColumn("day", F.explode(F.sequence(F.to_date("session_start"), F.to_date("session_end"))))
+        inside = F.col("event_time").between(F.col("session_start"), F.col("session_end"))
+        lost = lost.withColumn("lost_day", event_date("event_time")).withColumnRenamed("user_id", "lost_user")
+        return held.join(lost, (F.col("user_id") == F.col("lost_user")) & (F.col("day") == F.col("lost_day")) & inside, "left_semi").select(*_SESSION).distinct()
+
+    def _left(self, spark: SparkSession, batch: int, broken: DataFrame, silver: Silver) -> DataFrame:
+        """The sessions that the events of broken ones form without those that this batch took back."""
+        first, last = map(_at, broken.select(F.min("session_start"), F.max("session_end")).first())
+        rows = silver.changes(spark).where(F.col("event_time").between(first, last))
+        rows = rows.where((F.col("batch_id") < batch) | (F.col("batch_id") == batch) & (F.col("change") == -1))
+        spans = broken.select(
+            F.col("user_id").alias("of"), "session_start", "session_end", F.explode(F.sequence(F.to_date("session_start"), F.to_date("session_end"))).alias("day")
+        )
+        inside = (F.col("user_id") == F.col("of")) & (event_date("event_time") == F.col("day")) & F.col("event_time").between(F.col("session_start"), F.col("session_end"))
+        return session_table(sessionize(current(rows.join(spans, inside, "left_semi"), SILVER_COLUMNS), self.gap_minutes))
+
     def __call__(self, spark: SparkSession, batch: int, changed: DataFrame, silver: Silver) -> None:
-        spans = session_table(sessionize(changed, self.gap_minutes))
-        spans = spans.select("user_id", F.col("session_start").alias("low"), F.col("session_end").alias("high")).checkpoint()
-        stored = _by_day(self.read(spark, batch), F.col("session_start"), F.col("session_end"))
-        near = stored.join(_by_day(spans, F.col("low") - self.gap, F.col("high") + self.gap), ["user_id", "day"])
-        near = near.where((F.col("session_end") >= F.col("low") - self.gap) & (F.col("session_start") <= F.col("high") + self.gap))
-        near = near.select(*_SESSION).distinct().checkpoint()
-        spans = _by_day(spans.union(near.select("user_id", "session_start", "session_end")), F.col("low"), F.col("high"))
-        spans = spans.distinct().checkpoint()
-        first, last = spans.select(F.min("low"), F.max("high")).first()
-        rows = silver.changes(spark).where((F.col("batch_id") <= batch) & F.col("event_time").between(F.lit(first), F.lit(last)))
-        inside = ((F.col("e.user_id") == F.col("s.user_id")) & (F.col("e.day") == F.col("s.day")) & F.col("event_time").between(F.col("low"), F.col("high")))
-        rows = rows.withColumn("day", event_date("event_time")).alias("e").join(spans.alias("s"), inside, "left_semi")
-        again = session_table(sessionize(current(rows, SILVER_COLUMNS), self.gap_minutes))
-        write_batch(difference(near, again), self.path, batch)
+        parts = session_table(sessionize(changed.where("change = 1"), self.gap_minutes))
+        lost = changed.where("change = -1").select("user_id", "event_time")
+        broken = self.read(spark, batch).where("false")
+        if not lost.isEmpty():
+            broken = stored(self._broken(spark, batch, lost), "broken-sessions")
+            parts = parts.unionByName(self._left(spark, batch, broken, silver))
+        parts = stored(parts, "session-parts")
+        first, last = map(_at, parts.select(F.min("session_start"), F.max("session_end")).first())
+        held = self.read(spark, batch).where((F.col("session_end") >= first - self.gap) & (F.col("session_start") <= last + self.gap))
+        held = held.join(broken, _SESSION, "left_anti")
+        write_batch(self._joined(parts, held).unionByName(broken.withColumn("change", F.lit(-1))), self.path, batch)
+
+    def _joined(self, parts: DataFrame, held: DataFrame) -> DataFrame:
+        """What changes as parts are joined with each other and with the held sessions that they reach."""
+        both = parts.withColumn("held", F.lit(False)).unionByName(held.withColumn("held", F.lit(True)))
+        order = Window.partitionBy("user_id").orderBy("session_start")
+        reach = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+        both = both.withColumn("starts", (reach.isNull() | (F.col("session_start") > reach + self.gap)).cast("int"))
+        both = both.withColumn("run", F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        session = lambda by, *columns: F.struct(*[c.alias(name) for c, name in zip(columns, _SESSION[1:])], F.lit(by).alias("change"))
+        whole = session(1, F.min("session_start"), F.max("session_end"), F.sum("event_count"))
+        old = F.collect_list(F.when(F.col("held"), session(-1, *map(F.col, _SESSION[1:]))))
+        runs = both.groupBy("user_id", "run").agg(F.array(whole).alias("whole"), old.alias("old"), F.bool_and("held").alias("as_before")).where("not as_before")
+        return runs.select("user_id", F.explode(F.concat("whole", "old")).alias("s")).select("user_id", "s.*")
 
 
 Refresh = Callable[[SparkSession, int, DataFrame, Silver], None]
