@@ -183,20 +183,26 @@ class GoldTables:
 
     def __call__(self, spark: SparkSession, batch: int, changed: DataFrame, silver: Silver) -> None:
         self.activity.store(spark, batch, changed)
+        write_batch(self._moves(self.activity.touched(spark, batch, ["user_id"])), self.cells, batch)
+        for name, table in self._tables(spark, batch).items():
+            write_batch(table, f"{self.gold}/{name}", batch)
+
+    def _moves(self, activity: DataFrame) -> DataFrame:
+        """How many users each cell gains or loses, from all activity of the users touched.
+
+        A cell that a user keeps is counted once each way. Comparing a user's
+        old and new cells would take the square of the active days.
+        """
         day = F.struct("event_date", "plan_tier")
         held = lambda when: [
             F.collect_set(F.when(F.col(when) > 0, day)).alias(f"{when}_days"),
             F.coalesce(F.max((F.col(when) > 0) & F.col("signup")), F.lit(False)).alias(f"{when}_signup"),
         ]
-        users = self.activity.touched(spark, batch, ["user_id"]).groupBy("user_id").agg(*held("before"), *held("after"))
+        users = activity.groupBy("user_id").agg(*held("before"), *held("after"))
         old, new = (_cells(F.col(f"{when}_days"), F.col(f"{when}_signup"), self.tier) for when in ("before", "after"))
-        users = users.select(old.alias("old"), new.alias("new"))
         moved = lambda cells, by: F.transform(cells, lambda c: F.struct(c.alias("c"), F.lit(by).alias("by")))
-        moves = F.concat(moved(F.array_except("new", "old"), 1), moved(F.array_except("old", "new"), -1))
-        moves = users.select(F.explode(moves).alias("m")).groupBy("m.c.cell", "m.c.period", "m.c.plan_tier", "m.c.months")
-        write_batch(moves.agg(F.sum("m.by").alias("users")).where("users != 0"), self.cells, batch)
-        for name, table in self._tables(spark, batch).items():
-            write_batch(table, f"{self.gold}/{name}", batch)
+        moves = users.select(F.explode(F.concat(moved(new, 1), moved(old, -1))).alias("m")).groupBy("m.c.cell", "m.c.period", "m.c.plan_tier", "m.c.months")
+        return moves.agg(F.sum("m.by").alias("users")).where("users != 0")
 
     def _tables(self, spark: SparkSession, batch: int) -> dict[str, DataFrame]:
         cells = read_batches(spark, self.cells, "cell string, period date, plan_tier string, months long, users long").where(F.col("batch_id") <= batch)

@@ -1,12 +1,14 @@
 """Events are read, sorted and compared no more than a result needs. All rows are made up for the tests."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from clickpulse.operators import scoring
 from clickpulse.operators.cleaning import clean_events, usable_rows
 from clickpulse.operators.sessions import session_table, sessionize
 from clickpulse.plans.merge import Silver
-from clickpulse.streaming.refresh import Sessions
+from clickpulse.streaming.refresh import GoldTables, Sessions
 from tests.rows import BASE_ROWS, raw_frame, raw_row
 
 
@@ -40,3 +42,14 @@ def test_cleaning_sorts_no_whole_input_split(spark):
 def test_churn_features_are_counted_in_one_pass(spark):
     plan = scoring.user_month_features(clean_events(raw_frame(spark, BASE_ROWS)))._jdf.queryExecution().optimizedPlan().toString()
     assert "Expand" not in plan and "count(distinct" not in plan
+
+
+def test_gold_cells_follow_without_comparing_each_day_with_all_others(spark):
+    may, june = dt.date(2026, 5, 1), dt.date(2026, 6, 1)
+    active = [(1, june, "pro", False, 2, 3), (1, may, "pro", False, 0, 1), (2, june, "pro", False, 1, 0)]
+    moves = GoldTables("unused")._moves(spark.createDataFrame(active, "user_id long, event_date date, plan_tier string, signup boolean, before long, after long"))
+    assert "array_except" not in moves._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.cell, r.period, r.months): r.users for r in moves.collect()} == {
+        ("dau", may, None): 1, ("dau", june, None): -1, ("mau", may, None): 1, ("mau", june, None): -1,
+        ("cohort", may, 0): 1, ("cohort", may, 1): 1, ("cohort", june, 0): -2,
+    }
