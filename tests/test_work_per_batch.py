@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from clickpulse.functions import norm
 from clickpulse.operators import scoring
 from clickpulse.operators.cleaning import clean_events, usable_rows
 from clickpulse.operators.sessions import session_table, sessionize
@@ -53,3 +54,10 @@ def test_gold_cells_follow_without_comparing_each_day_with_all_others(spark):
         ("dau", may, None): 1, ("dau", june, None): -1, ("mau", may, None): 1, ("mau", june, None): -1,
         ("cohort", may, 0): 1, ("cohort", may, 1): 1, ("cohort", june, 0): -2,
     }
+
+
+def test_only_text_with_tabs_is_searched_for_them(spark):
+    texts = spark.createDataFrame([(" \t A\tb \t",), ("  C d ",), ("\t \t",), ("  ",), ("",), ("\nE\n ",), (None,)], "t string")
+    found = texts.select(norm("t"))
+    assert "contains" in found._jdf.queryExecution().analyzed().toString().lower()
+    assert [r[0] for r in found.collect()] == ["a\tb", "c d", None, None, None, "\ne\n", None]
