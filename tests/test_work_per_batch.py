@@ -8,7 +8,9 @@ from clickpulse.functions import norm
 from clickpulse.operators import scoring
 from clickpulse.operators.cleaning import clean_events, usable_rows
 from clickpulse.operators.sessions import session_table, sessionize
+from clickpulse.plans.jobs import rows_left
 from clickpulse.plans.merge import Silver
+from clickpulse.sources import stored
 from clickpulse.streaming.refresh import GoldTables, Sessions
 from tests.rows import BASE_ROWS, raw_frame, raw_row
 
@@ -61,3 +63,15 @@ def test_only_text_with_tabs_is_searched_for_them(spark):
     found = texts.select(norm("t"))
     assert "contains" in found._jdf.queryExecution().analyzed().toString().lower()
     assert [r[0] for r in found.collect()] == ["a\tb", "c d", None, None, None, "\ne\n", None]
+
+
+def test_rows_of_withdrawn_events_are_found_without_shuffling_all_others(spark):
+    raw = raw_frame(spark, [
+        raw_row(1, 1, "2026-05-01 09:00:00", "login", source="bad"), raw_row(1, 1, "2026-05-01 09:30:00", "login", source="good"),
+        raw_row(1, 1, "2026-05-01 09:30:00", "login", source="good"), raw_row(2, 1, "2026-05-02 09:00:00", "login", source="bad"),
+        raw_row(3, 1, "2026-05-03 09:00:00", "login", source="good"), raw_row(4, 1, "2026-05-04 09:00:00", "login", source=None),
+    ])
+    files = stored(spark.createDataFrame([("bad",)], "source_file string"), "files")
+    left = rows_left(clean_events(raw), raw, files)
+    assert "hashpartitioning" not in left._jdf.queryExecution().executedPlan().toString()
+    assert [(r.event_id, r.source_file) for r in left.collect()] == [(1, "good")] * 2
