@@ -119,11 +119,18 @@ class Activity:
         write_batch(days.where("change != 0"), self.path, batch)
 
     def touched(self, spark: SparkSession, batch: int, keys: list[str]) -> DataFrame:
-        """Activity that shares these columns with the batch's, with events before it and after it."""
-        rows = read_batches(spark, self.path, _ACTIVITY_TYPES).where(F.col("batch_id") <= batch)
-        wanted = rows.where(F.col("batch_id") == batch).select(*keys).distinct()
+        """Activity that shares these columns with the batch's, with events before it and after it.
+
+        Most batches hold recent days, so where the day is one of the columns,
+        earlier activity on other days is dropped before any shuffle.
+        """
+        rows = read_batches(spark, self.path, _ACTIVITY_TYPES)
+        own, earlier = rows.where(F.col("batch_id") == batch), rows.where(F.col("batch_id") < batch)
+        if "event_date" in keys:
+            earlier = earlier.join(F.broadcast(own.select("event_date").distinct()), "event_date", "left_semi")
+        earlier = earlier.join(own.select(*keys).distinct(), keys, "left_semi")
         before = F.coalesce(F.sum(F.when(F.col("batch_id") < batch, F.col("change"))), F.lit(0))
-        return rows.join(wanted, keys, "left_semi").groupBy(*_ACTIVITY).agg(before.alias("before"), F.sum("change").alias("after"))
+        return own.unionByName(earlier).groupBy(*_ACTIVITY).agg(before.alias("before"), F.sum("change").alias("after"))
 
 
 class DailyActiveUsers:

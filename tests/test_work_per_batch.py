@@ -11,7 +11,7 @@ from clickpulse.operators.sessions import session_table, sessionize
 from clickpulse.plans.jobs import rows_left
 from clickpulse.plans.merge import Silver
 from clickpulse.sources import stored
-from clickpulse.streaming.refresh import GoldTables, Sessions
+from clickpulse.streaming.refresh import Activity, GoldTables, Sessions
 from tests.rows import BASE_ROWS, raw_frame, raw_row
 
 
@@ -75,3 +75,13 @@ def test_rows_of_withdrawn_events_are_found_without_shuffling_all_others(spark):
     left = rows_left(clean_events(raw), raw, files)
     assert "hashpartitioning" not in left._jdf.queryExecution().executedPlan().toString()
     assert [(r.event_id, r.source_file) for r in left.collect()] == [(1, "good")] * 2
+
+
+def test_earlier_activity_on_other_days_is_dropped_before_users_are_compared(spark, scratch):
+    activity = Activity(f"{scratch}/touched-days")
+    for batch, times in enumerate((["05-01", "05-02", "05-02"], ["05-02", "05-03"])):
+        landed = raw_frame(spark, [raw_row(10 * batch + i, 1 + i // 2, f"2026-{t} 09:00:00", "login") for i, t in enumerate(times)])
+        activity.store(spark, batch, clean_events(landed).withColumn("change", F.lit(1)))
+    found = activity.touched(spark, 1, ["user_id", "event_date", "plan_tier"])
+    assert "strategy=broadcast" in found._jdf.queryExecution().analyzed().toString() + found._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.user_id, r.event_date.day, r.before, r.after) for r in found.collect()} == {(1, 2, 1, 2), (1, 3, 0, 1)}
