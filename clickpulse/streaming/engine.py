@@ -16,16 +16,16 @@ from clickpulse.operators.cleaning import RAW_COLUMNS, quarantined_rows, usable_
 from clickpulse.plans.merge import Silver
 from clickpulse.plans.store import read_batches, write_batch
 from clickpulse.sources import CLICKSTREAM_SCHEMA, ensure_checkpoint_dir
-from clickpulse.sources.csv import READ_OPTIONS
+from clickpulse.sources.csv import csv_lines, parse_lines
 from clickpulse.streaming.refresh import Refresh
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1, file_format: str = "parquet") -> DataFrame:
-    """Raw clickstream files as they land (Parquet or CSV, declared schema), oldest first."""
-    reader = spark.readStream.schema(CLICKSTREAM_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+    """Raw clickstream files as they land, oldest first: rows of Parquet files (declared schema), or lines of CSV files."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
     if file_format == "csv":
-        reader = reader.options(**READ_OPTIONS)
-    return reader.format(file_format).load(landing_dir)
+        return csv_lines(reader, landing_dir)
+    return reader.schema(CLICKSTREAM_SCHEMA).format(file_format).load(landing_dir)
 
 
 def run_silver_stream(
@@ -43,6 +43,8 @@ def run_silver_stream(
     silver = Silver(f"{lake_dir}/silver")
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        if file_format == "csv":
+            batch = parse_lines(batch, CLICKSTREAM_SCHEMA)
         write_batch(quarantined_rows(batch), f"{lake_dir}/quarantine", batch_id)
         changed = silver.merge(spark, usable_rows(batch), batch_id)
         for refresh in refreshers or []:

@@ -70,6 +70,31 @@ def test_raw_csv_gives_the_same_clean_events(spark, scratch):
     assert sorted_rows(clean_events(read_clickstream_csv(spark, f"{scratch}/raw-csv"))) == sorted_rows(clean_events(raw))
 
 
+def test_one_csv_file_is_read_by_many_tasks(spark, scratch):
+    names = ["chart", '5" screen, wide', "two\nlines", '\n\n"', "a\r\n,b\n" * 30, "\n" * 200 + "x", None, ' "q"\t', 'end"\r']
+    raw = raw_frame(spark, [raw_row(i, i % 7, "2026-05-01 09:00:00", "feature_use", names[i % len(names)], source=f"f{i}\n") for i in range(300)])
+    raw.coalesce(1).write.options(**CSV_OPTIONS).csv(f"{scratch}/one-file")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in (500, 5000):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            got = read_clickstream_csv(spark, f"{scratch}/one-file")
+            assert sorted_rows(got) == sorted_rows(raw)
+            assert got.select(F.spark_partition_id()).distinct().count() > 5
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_csv_of_other_programs(spark, scratch):
+    times = "2026-05-01 09:00:00,login"
+    lines = ["event_id,user_id,event_timestamp,event_type,feature_name,platform,plan_tier,ingested_at,source_file", "",
+             f'1,2,{times},5" screen,web,,2026-07-31 00:00:00.000000,a', f'2,,{times},"x\r\ny",web,"",2026-07-31 00:00:00.000000,"b"']
+    with open(f"{scratch}/other.csv", "w", newline="") as file:
+        file.write("\r\n".join(lines))
+    got = read_clickstream_csv(spark, f"{scratch}/other.csv").select("event_id", "user_id", "feature_name", "plan_tier", "source_file")
+    assert sorted_rows(got) == [(1, 2, '5" screen', None, "a"), (2, None, "x\r\ny", None, "b")]
+
+
 def test_stickiness_and_retention_by_hand(spark):
     rows = [(1, "2026-05-01"), (2, "2026-05-01"), (1, "2026-05-02"), (3, "2026-05-02"), (4, "2026-05-03"), (1, "2026-06-01")]
     ev = clean_events(raw_frame(spark, [raw_row(i, u, f"{d} 10:00:00", "login", tier="pro") for i, (u, d) in enumerate(rows)]))
